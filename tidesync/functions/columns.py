@@ -58,7 +58,7 @@ def clean_money(c: ColumnOrName) -> Column:
     Values too large for DECIMAL(38,18) but still valid numbers are clamped by sign.
     """
     text = F.trim(_col(c))
-    valid = text.rlike(NUMBER_PATTERN)
+    valid = F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
     exact = text.try_cast("decimal(38,18)")
     bound = F.lit(MONEY_BOUND).cast("decimal(16,2)")
     rounded = F.bround(exact, 2)

@@ -20,7 +20,7 @@ from .functions.columns import clean_money, date_text, iso_datetime, override_un
 from .functions.records import blank_nulls as render_blank, dates_to_text as render_dates, json_records as render_json
 from .operators import changes as ch
 from .operators import eav, taxonomy
-from .operators.iterate import checkpoint_dir
+from .operators.iterate import checkpoint_dir, cut
 from .plans import items as it
 from .plans.cycle import SyncContext, rekey_membership_posts, sync_cycle as run_cycle
 from .plans.cycle import sync_until_drained as run_until_drained
@@ -442,8 +442,13 @@ def _sync_table(spark: SparkSession, root: str, table: str, handler: str, name:
     ctx = context(spark, root, name, settings)
     outputs: dict[str, DataFrame] = {}
     run_cycle(ctx, tables=[table], outputs=outputs)
+    for other, records in outputs.items():
+        if other != handler:
+            records.unpersist()
     if handler in outputs:
-        return outputs[handler]
+        result = cut(outputs[handler])
+        outputs[handler].unpersist()
+        return result
     schema, _ = TARGETS[config_target(handler)]
     return spark.createDataFrame([], schema)
 
@@ -498,7 +503,6 @@ def sync_order_items_from_meta(spark: SparkSession, root: str) -> DataFrame:
     ctx = context(spark, root, "sync_order_items_from_meta", settings)
     ids = pend.select("id").distinct()
     records = it.build_order_items(t.woocommerce_order_items, t.woocommerce_order_itemmeta, t.posts, settings, ids)
-    from .operators.iterate import cut
     records = cut(records)
     ctx.target("order_items").upsert(records)
     hwm = pend.agg(F.max("trigger_id")).first()[0]
@@ -518,7 +522,6 @@ def resync_items_of_changed_orders(spark: SparkSession, root: str, settings: Syn
                 .select(F.col("order_item_id").alias("id")))
     records = it.build_order_items(t.woocommerce_order_items, t.woocommerce_order_itemmeta, t.posts, settings,
                                    item_ids)
-    from .operators.iterate import cut
     records = cut(records)
     ctx = context(spark, root, "resync_items_of_changed_orders", settings)
     ctx.target("order_items").upsert(records)

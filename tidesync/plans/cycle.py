@@ -14,6 +14,7 @@ import traceback
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,11 +149,12 @@ def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFra
     """Build, deliver (if a receiver is set) and upsert one handler's records.
 
     Returns (records sent to the target, their count, rejected count). Records are
-    checkpointed once, so the upsert and the counts do not rebuild them.
+    persisted once, so the upsert and the counts do not rebuild them (a lost executor
+    recomputes its part from lineage).
     """
     h = HANDLERS[name]
     target = ctx.target(h.target)
-    records = cut(h.build(ctx, keys))
+    records = h.build(ctx, keys).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = 0
     if ctx.receiver is not None:
         results = cut(deliver(records, ctx.receiver, target.key, ctx.settings.chunk_size,
@@ -194,6 +196,8 @@ def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
                 records, n, rejected = apply_handler(ctx, name, table_keys)
                 if outputs is not None:
                     outputs[name] = records
+                else:
+                    records.unpersist()
                 report.append((table, name, HANDLERS[name].target, n, rejected, "ok", None))
             except Exception as exc:
                 ok = False

@@ -56,17 +56,18 @@ class KeyedTarget:
     def version(self) -> int:
         return self._latest()[0]
 
-    def current(self) -> DataFrame:
-        _, folder = self._latest()
+    def current(self, latest: tuple[int, str | None] | None = None) -> DataFrame:
+        _, folder = latest or self._latest()
         if folder is None:
             if self.initial is not None:
                 return self.initial.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
 
-    def publish(self, state: DataFrame) -> DataFrame:
-        """Write ``state`` as the next version and return it as read back."""
-        v = self._latest()[0] + 1
+    def publish(self, state: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``state`` as the version after ``version`` (default: the latest) and
+        return it as read back."""
+        v = (self._latest()[0] if version is None else version) + 1
         folder = f"v={v}-{uuid.uuid4().hex[:12]}"
         out = f"{self.path}/{folder}"
         state.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(out)
@@ -75,7 +76,8 @@ class KeyedTarget:
         return self.spark.read.schema(self.schema).parquet(out)
 
     # -- writes -----------------------------------------------------------------------
-    def merged(self, updates: DataFrame, ignore_nulls: bool = False) -> DataFrame:
+    def merged(self, updates: DataFrame, ignore_nulls: bool = False,
+               latest: tuple[int, str | None] | None = None) -> DataFrame:
         """The state after upserting ``updates`` (no write).
 
         Columns in ``updates`` overwrite matched rows (NULL overwrites unless
@@ -87,7 +89,7 @@ class KeyedTarget:
         unknown = [c for c in supplied if c not in self.schema.fieldNames()]
         if unknown:
             raise ValueError(f"columns not in the target: {unknown}")
-        current = self.current()
+        current = self.current(latest)
         upd = updates.select(key, *supplied)
         keys = upd.select(key)
         untouched = current.join(keys, key, "left_anti")
@@ -108,14 +110,16 @@ class KeyedTarget:
     def upsert(self, updates: DataFrame, ignore_nulls: bool = False) -> DataFrame:
         """Upsert and publish the new snapshot. Idempotent: the same updates twice give
         the same state."""
-        return self.publish(self.merged(updates, ignore_nulls))
+        latest = self._latest()
+        return self.publish(self.merged(updates, ignore_nulls, latest), latest[0])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append rows without matching keys and publish the new snapshot."""
-        cur = self.current()
+        latest = self._latest()
+        cur = self.current(latest)
         add = rows.select(*[(F.col(f.name).cast(f.dataType) if f.name in rows.columns
                              else F.lit(None).cast(f.dataType)).alias(f.name) for f in self.schema.fields])
-        return self.publish(cur.unionByName(add))
+        return self.publish(cur.unionByName(add), latest[0])
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the target's state (initial load or full rebuild)."""

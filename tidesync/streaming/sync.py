@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ..operators.changes import compact, pending
-from ..operators.iterate import cut
 from ..plans.cycle import SyncContext, apply_handler
 from ..schemas import LOG_SCHEMA
 
@@ -36,10 +36,11 @@ def log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
                after_targets: Callable[[int], None] | None = None) -> None:
     """Sync one micro-batch of log rows and acknowledge the rows of fully synced tables."""
-    rows = cut(pending(ctx.log.resolve(batch.select(*LOG_SCHEMA.fieldNames()))))
+    rows = pending(ctx.log.resolve(batch.select(*LOG_SCHEMA.fieldNames()))).persist(StorageLevel.MEMORY_AND_DISK)
     if rows.isEmpty():
+        rows.unpersist()
         return
-    keys = cut(compact(rows))
+    keys = compact(rows).persist(StorageLevel.MEMORY_AND_DISK)
     done: list[str] = []
     for table, handlers in ctx.settings.routes.items():
         table_keys = keys.where(F.col("table_name") == table)
@@ -47,7 +48,7 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
             continue
         try:
             for name in handlers:
-                apply_handler(ctx, name, table_keys)
+                apply_handler(ctx, name, table_keys)[0].unpersist()
             done.append(table)
         except Exception:
             # The table stays pending; a later batch or cycle retries its keys.
@@ -56,6 +57,8 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
         after_targets(batch_id)
     if done:
         ctx.log.ack_rows(rows.where(F.col("table_name").isin(done)), batch_id)
+    keys.unpersist()
+    rows.unpersist()
 
 
 def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_glob: str | None = None,
