@@ -92,37 +92,46 @@ def refund_links(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
             .where(F.col("refunded_item_id").isNotNull()))
 
 
-def refund_state(items: DataFrame, itemmeta: DataFrame, originals: DataFrame | None = None) -> DataFrame:
-    """Net state of refunded lines, recomputed from every refund line in the source.
+def refund_totals(attrs: DataFrame) -> DataFrame:
+    """(Order_Item_ID, Item_Quantity, Refund_Amount, n_refunds, Order_Item_Status) from one
+    pivot of line attributes that holds the refund lines and the refunded lines.
 
-    (Order_Item_ID, Item_Quantity, Refund_Amount, n_refunds, Order_Item_Status) per
-    refunded line R: R's own quantity (0 if missing or unreadable) plus the sum of the
-    refund quantities, and the absolute sum of refund totals. Because it is recomputed
-    from the source, running it twice or over any split of the log gives the same rows.
-    ``originals`` (column ``id``) restricts the result to those R.
+    R's own quantity (0 if R is no line or its quantity is unreadable) plus the sum of the
+    refund quantities, and the absolute sum of refund totals (junk counts 0). The sum is a
+    partial-then-final aggregate, so a line refunded very often is no hot spot.
     """
-    links = refund_links(items, itemmeta)
-    if originals is not None:
-        links = links.join(originals.select(F.col("id").alias("refunded_item_id")), "refunded_item_id", "left_semi")
-    refund_attrs = item_attributes(links.select("order_item_id"), itemmeta).select(
-        "order_item_id", to_money("qty").alias("q"), to_money("line_total").alias("t"))
-    per_r = (links.join(refund_attrs, "order_item_id", "left")
-             .groupBy("refunded_item_id")
-             .agg(F.sum(F.coalesce("q", F.lit(0).cast(MONEY))).alias("sum_q"),
-                  F.sum(F.coalesce("t", F.lit(0).cast(MONEY))).alias("sum_t"),
+    zero = F.lit(0).cast(MONEY)
+    per_r = (refund_lines(attrs).groupBy("refunded_item_id")
+             .agg(F.sum(F.coalesce("q", zero)).alias("sum_q"), F.sum(F.coalesce("t", zero)).alias("sum_t"),
                   F.count(F.lit(1)).alias("n_refunds")))
-    originals_rows = line_items(items).join(
-        per_r.select(F.col("refunded_item_id").alias("order_item_id")), "order_item_id", "left_semi")
-    original_qty = item_attributes(originals_rows, itemmeta).select(
-        F.col("order_item_id").alias("refunded_item_id"), to_money("qty").alias("orig_q"))
-    return (per_r.join(original_qty, "refunded_item_id", "left").select(
+    own = attrs.select(F.col("order_item_id").alias("refunded_item_id"), to_money("qty").alias("orig_q"))
+    return (per_r.join(own, "refunded_item_id", "left").select(
         F.col("refunded_item_id").alias("Order_Item_ID"),
-        (F.coalesce("orig_q", F.lit(0).cast(MONEY)) + F.col("sum_q")).cast(MONEY).alias("Item_Quantity"),
+        (F.coalesce("orig_q", zero) + F.col("sum_q")).cast(MONEY).alias("Item_Quantity"),
         F.abs(F.col("sum_t")).cast(MONEY).alias("Refund_Amount"),
         F.col("n_refunds"),
         F.lit("Refunded").alias("Order_Item_Status")))
 
 
+def refund_state(items: DataFrame, itemmeta: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+    """Net state of refunded lines, recomputed from every refund line in the source.
+
+    Because it is recomputed from the source, running it twice or over any split of the
+    log gives the same rows. Without ``originals`` every line is pivoted once. With
+    ``originals`` (column ``id``: the refunded lines to recompute) only the refund links
+    are read in full; quantities and totals are pivoted for the affected lines only.
+    """
+    if originals is None:
+        return refund_totals(item_attributes(line_items(items), itemmeta))
+    links = refund_links(items, itemmeta).join(
+        originals.select(F.col("id").alias("refunded_item_id")), "refunded_item_id", "left_semi")
+    needed = (links.select("order_item_id")
+              .unionByName(links.select(F.col("refunded_item_id").alias("order_item_id"))).distinct())
+    lines = line_items(items).join(needed, "order_item_id", "left_semi")
+    return refund_totals(item_attributes(lines, itemmeta)).join(
+        originals.select(F.col("id").alias("Order_Item_ID")), "Order_Item_ID", "left_semi")
+
+
 def affected_originals(items: DataFrame, itemmeta: DataFrame, ids: DataFrame) -> DataFrame:
     """Refunded lines touched by changed item ids: the id itself, or the line a changed
     refund line points to (column ``id``)."""
@@ -196,10 +205,10 @@ def reconcile(items: DataFrame, itemmeta: DataFrame, target: DataFrame) -> DataF
     Expected state of a sale line: the refund state when it has refunds, else its own
     quantity and no refund amount. The first matching issue is reported.
     """
-    sales = sale_lines(item_attributes(line_items(items), itemmeta)).select(
-        F.col("order_item_id").alias("Order_Item_ID"), to_money("qty").alias("own_qty"))
-    state = refund_state(items, itemmeta).select("Order_Item_ID", F.col("Item_Quantity").alias("r_qty"),
-                                                 F.col("Refund_Amount").alias("r_amount"))
+    attrs = item_attributes(line_items(items), itemmeta)
+    sales = sale_lines(attrs).select(F.col("order_item_id").alias("Order_Item_ID"), to_money("qty").alias("own_qty"))
+    state = refund_totals(attrs).select("Order_Item_ID", F.col("Item_Quantity").alias("r_qty"),
+                                        F.col("Refund_Amount").alias("r_amount"))
     expected = sales.join(state, "Order_Item_ID", "left").select(
         "Order_Item_ID", F.lit(True).alias("in_source"),
         F.when(F.col("r_qty").isNotNull() | F.col("r_amount").isNotNull(), F.col("r_qty"))
