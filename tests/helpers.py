@@ -11,13 +11,17 @@ import duckdb
 from tidesync.schemas import SOURCE_SCHEMAS
 
 
-def duckdb_rows(sql: str, root: str) -> list[tuple]:
+def duckdb_rows(sql: str, root: str, names: list | None = None) -> list[tuple]:
+    """Rows of ``sql`` over the tables in ``root``; fills ``names`` with the column names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    result = con.execute(sql)
+    if names is not None:
+        names.extend(d[0] for d in result.description)
+    return result.fetchall()
 
 
 def _norm(v):

@@ -68,6 +68,7 @@ JOBS = {
     "stream_daily_changes": jobs.stream_daily_changes,
     "stream_sync": jobs.stream_sync,
     "sync_until_drained": jobs.sync_until_drained,
+    "sync_lag": jobs.sync_lag,
 }
 
 
@@ -80,7 +81,10 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"
-    got = normalise(spark_rows(JOBS[name](spark, root)))
-    want = normalise(duckdb_rows(REFERENCE_SQL[name], root))
+    df = JOBS[name](spark, root)
+    names: list[str] = []
+    want = normalise(duckdb_rows(REFERENCE_SQL[name], root, names))
+    assert df.columns == names
+    got = normalise(spark_rows(df))
     assert len(got) == len(want)
     assert got == want

@@ -190,6 +190,16 @@ def change_backlog(spark: SparkSession, root: str) -> DataFrame:
         F.min("trigger_id").alias("first_trigger_id"))
 
 
+def sync_lag(spark: SparkSession, root: str, run_date: _dt.date | None = None) -> DataFrame:
+    """Per routed table with pending changes: pending rows, the oldest pending log day and
+    its age in days at ``run_date`` (default today), to alert on a stuck handler."""
+    t = ShopTables(spark, root)
+    day = run_date or SyncSettings().run_date
+    return (ch.pending(t.trigger_table, list(config.ROUTES)).groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("pending_rows"), F.min("created_at").alias("oldest_created_at"))
+            .withColumn("lag_days", F.datediff(F.lit(day), F.col("oldest_created_at")).cast("int")))
+
+
 def churn_top_keys(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The ``top`` most logged keys; a distributed top-k (partial counts, then take-ordered)."""
     t = ShopTables(spark, root)

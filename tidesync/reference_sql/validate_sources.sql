@@ -18,7 +18,7 @@ WITH k AS (
 ), per_key AS (
     SELECT table_name, k, count(*) AS n FROM k GROUP BY table_name, k
 )
-SELECT table_name, sum(n) AS row_count,
-       coalesce(sum(CASE WHEN k IS NULL THEN n END), 0) AS null_keys,
-       coalesce(sum(CASE WHEN k IS NOT NULL AND n > 1 THEN n END), 0) AS repeated_keys
+SELECT table_name, CAST(sum(n) AS BIGINT) AS row_count,
+       CAST(coalesce(sum(CASE WHEN k IS NULL THEN n END), 0) AS BIGINT) AS null_keys,
+       CAST(coalesce(sum(CASE WHEN k IS NOT NULL AND n > 1 THEN n END), 0) AS BIGINT) AS repeated_keys
 FROM per_key GROUP BY table_name
