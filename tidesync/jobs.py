@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from . import config
 from .config import PRODUCT_FACETS, PRODUCT_POST_TYPES, SyncSettings
-from .functions.columns import clean_money, date_text, iso_datetime, override_unless_sentinel, to_long, to_money
+from .functions.columns import clean_money, date_text, iso_datetime, override_unless_sentinel
 from .functions.records import blank_nulls as render_blank, dates_to_text as render_dates, json_records as render_json
 from .operators import changes as ch
 from .operators import eav, taxonomy
 from .operators.iterate import checkpoint_dir, cut
 from .plans import items as it
-from .plans.cycle import SyncContext, rekey_membership_posts, sync_cycle as run_cycle
+from .plans.cycle import HANDLERS, SyncContext, rekey_membership_posts, sync_cycle as run_cycle
 from .plans.cycle import sync_until_drained as run_until_drained
 from .plans.members import build_members, state_name, plan_label, street_and_landmark, user_attributes
 from .plans.orders import ORDER_ATTRIBUTES, attach_member, build_orders, order_attributes, order_posts, order_status_label
@@ -55,8 +55,7 @@ def context(spark: SparkSession, root: str, name: str, settings: SyncSettings |
 def eav_pivot_max(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     orders = order_posts(t.posts, synced_only=False).select("ID")
-    keys = {k: v for k, v in ORDER_ATTRIBUTES.items()}
-    return order_attributes(orders, t.postmeta, keys).select(
+    return order_attributes(orders, t.postmeta, ORDER_ATTRIBUTES).select(
         "ID", "transaction_id", "created_via", "payment_method", "order_total", "customer_user")
 
 
@@ -459,15 +458,10 @@ def _sync_table(spark: SparkSession, root: str, table: str, handler: str, name:
         result = cut(outputs[handler])
         outputs[handler].unpersist()
         return result
-    schema, _ = TARGETS[config_target(handler)]
+    schema, _ = TARGETS[HANDLERS[handler].target]
     return spark.createDataFrame([], schema)
 
 
-def config_target(handler: str) -> str:
-    from .plans.cycle import HANDLERS
-    return HANDLERS[handler].target
-
-
 def sync_members(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
     return _sync_table(spark, root, "wc_customer_lookup", "members", "sync_members", settings) \
         .select(*MEMBER_SCHEMA.fieldNames())
@@ -585,7 +579,3 @@ def stream_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     return stream_state.stream_daily_changes(spark, root, f"{work}/view", f"{work}/checkpoint",
                                              file_glob="trigger_table.parquet").select(
         "created_at", "table_name", "n_rows", "n_inserts", "distinct_ids")
-
-
-def run_date_default() -> _dt.date:
-    return SyncSettings().run_date

@@ -104,11 +104,6 @@ def log_rows(keys: DataFrame, table_name: str | Column, operation: str, run_date
     )
 
 
-def max_trigger_id(log: DataFrame) -> Column:
-    """Scalar subquery column: the greatest trigger_id of ``log`` (0 if empty)."""
-    return F.coalesce(log.select(F.max("trigger_id")).scalar(), F.lit(0)).cast("bigint")
-
-
 def capture_inserts(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """Keys present in the new snapshot and absent from the old one, as column ``id``."""
     return new.select(F.col(key).alias("id")).join(old.select(F.col(key).alias("id")), "id", "left_anti")

@@ -47,12 +47,14 @@ def deliver(records: DataFrame, send: Sender, key: str, chunk_size: int = 500,
 
     ``send(chunk)`` gets a pandas frame of records and returns a frame with the columns
     ``key``, ``status`` ('accepted' or 'rejected') and ``error`` (NULL when accepted).
-    At most ``parallelism`` partitions deliver at once (``coalesce``, no shuffle). A
-    retried task sends its chunks again, so ``send`` must be idempotent (an upsert by
-    external key is); the result still holds each record once.
+    At most ``parallelism`` partitions deliver at once. The records are repartitioned
+    (round robin) rather than coalesced, so the work that produces them keeps its full
+    parallelism and only the delivery itself is bounded. A retried task sends its chunks
+    again, so ``send`` must be idempotent (an upsert by external key is); the result
+    still holds each record once.
     """
     if parallelism is not None:
-        records = records.coalesce(parallelism)
+        records = records.repartition(parallelism)
     key_field = records.schema[key]
     out_schema = T.StructType([key_field] + RESULT_FIELDS)
 
