@@ -49,10 +49,13 @@ class SyncContext:
     settings: SyncSettings = field(default_factory=SyncSettings)
     receiver: Sender | None = None
     delivery_parallelism: int | None = None
+    _targets: dict[str, KeyedTarget] = field(default_factory=dict, repr=False)
 
     def target(self, name: str) -> KeyedTarget:
-        schema, key = TARGETS[name]
-        return KeyedTarget(self.spark, f"{self.targets_dir.rstrip('/')}/{name}", schema, key)
+        if name not in self._targets:
+            schema, key = TARGETS[name]
+            self._targets[name] = KeyedTarget(self.spark, f"{self.targets_dir.rstrip('/')}/{name}", schema, key)
+        return self._targets[name]
 
 
 def rekey_membership_posts(post_ids: DataFrame, posts: DataFrame, customers: DataFrame) -> DataFrame:

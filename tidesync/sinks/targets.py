@@ -38,6 +38,7 @@ class KeyedTarget:
         self.schema = schema
         self.key = key
         self.initial = initial
+        self._known: tuple[int, str | None] | None = None
 
     # -- versions ---------------------------------------------------------------------
     def _versions(self) -> DataFrame | None:
@@ -47,11 +48,14 @@ class KeyedTarget:
             return None
 
     def _latest(self) -> tuple[int, str | None]:
+        """The latest published (version, folder). A target has one writer, so the answer
+        is remembered after the first read and after each publish."""
+        if self._known is not None:
+            return self._known
         v = self._versions()
-        if v is None:
-            return 0, None
-        row = v.agg(F.max_by("folder", "version"), F.max("version")).first()
-        return (int(row[1]), row[0]) if row and row[1] is not None else (0, None)
+        row = None if v is None else v.agg(F.max_by("folder", "version"), F.max("version")).first()
+        self._known = (int(row[1]), row[0]) if row and row[1] is not None else (0, None)
+        return self._known
 
     def version(self) -> int:
         return self._latest()[0]
@@ -73,6 +77,7 @@ class KeyedTarget:
         state.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(out)
         self.spark.createDataFrame([(v, folder)], VERSIONS_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.path}/_versions")
+        self._known = (v, folder)
         return self.spark.read.schema(self.schema).parquet(out)
 
     # -- writes -----------------------------------------------------------------------
