@@ -69,6 +69,8 @@ JOBS = {
     "stream_sync": jobs.stream_sync,
     "sync_until_drained": jobs.sync_until_drained,
     "sync_lag": jobs.sync_lag,
+    "monthly_order_totals": jobs.monthly_order_totals,
+    "members_by_plan": jobs.members_by_plan,
 }
 
 

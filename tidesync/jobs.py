@@ -365,6 +365,23 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
         "product_id", F.col("q").cast("double").alias("est_quantity"))
 
 
+def monthly_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Synced orders per month and status: count, orders with a total, and the summed
+    cleaned total (the revenue the CRM shows), from the full order rebuild."""
+    orders = _orders_all(ShopTables(spark, root))
+    return (orders.groupBy(F.substring("Completed_Date", 1, 7).alias("month"), "Order_Status")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.count("Order_Total_Value").alias("n_with_total"),
+                 F.sum("Order_Total_Value").cast("decimal(20,2)").alias("total_value")))
+
+
+def members_by_plan(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Member records per plan label (Guest for members without an active membership)."""
+    members = _members_all(ShopTables(spark, root), settings or SyncSettings())
+    return members.groupBy("Plan").agg(F.count(F.lit(1)).alias("n_members"),
+                                       F.count("Membership_Expiration").alias("n_with_expiration"))
+
+
 def group_to_list(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return (t.woocommerce_order_items.groupBy("order_id")
