@@ -295,30 +295,43 @@ def _products_all(t: ShopTables, settings: SyncSettings) -> DataFrame:
                           settings)
 
 
-def _seed(spark: SparkSession, name: str, target: str, records: DataFrame) -> DataFrame:
+def _seed(spark: SparkSession, name: str, target: str, records: DataFrame,
+          targets_dir: str | None = None) -> DataFrame:
+    """Publish ``records`` as a new snapshot of ``target`` and return it as written.
+
+    Target columns the records do not carry (the item target's refund amount) are NULL.
+    """
     schema, key = TARGETS[target]
-    tgt = KeyedTarget(spark, f"{workspace(spark, name)}/{target}", schema, key)
-    tgt.seed(records.select(*[F.col(f.name) if f.name in records.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                              for f in schema.fields]))
-    return tgt.current().select(*records.columns)
+    folder = f"{(targets_dir or workspace(spark, name)).rstrip('/')}/{target}"
+    full = records.select(*[F.col(f.name) if f.name in records.columns
+                            else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return KeyedTarget(spark, folder, schema, key).seed(full).select(*records.columns)
 
 
-def full_sync_members(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
-    return _seed(spark, "full_sync_members", "members", _members_all(ShopTables(spark, root), settings or SyncSettings()))
+def full_sync_members(spark: SparkSession, root: str, settings: SyncSettings | None = None,
+                      targets_dir: str | None = None) -> DataFrame:
+    """Member record of every customer, published as a new member snapshot."""
+    records = _members_all(ShopTables(spark, root), settings or SyncSettings())
+    return _seed(spark, "full_sync_members", "members", records, targets_dir)
 
 
-def full_sync_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _seed(spark, "full_sync_orders", "orders", _orders_all(ShopTables(spark, root)))
+def full_sync_orders(spark: SparkSession, root: str, targets_dir: str | None = None) -> DataFrame:
+    """Order record of every order post in a synced status, published as a new snapshot."""
+    return _seed(spark, "full_sync_orders", "orders", _orders_all(ShopTables(spark, root)), targets_dir)
 
 
-def full_sync_order_items(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
-    return _seed(spark, "full_sync_order_items", "order_items",
-                 _items_all(ShopTables(spark, root), settings or SyncSettings()))
+def full_sync_order_items(spark: SparkSession, root: str, settings: SyncSettings | None = None,
+                          targets_dir: str | None = None) -> DataFrame:
+    """Sale-line record of every line item, published as a new item snapshot."""
+    records = _items_all(ShopTables(spark, root), settings or SyncSettings())
+    return _seed(spark, "full_sync_order_items", "order_items", records, targets_dir)
 
 
-def full_sync_products(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
-    return _seed(spark, "full_sync_products", "products",
-                 _products_all(ShopTables(spark, root), settings or SyncSettings()))
+def full_sync_products(spark: SparkSession, root: str, settings: SyncSettings | None = None,
+                       targets_dir: str | None = None) -> DataFrame:
+    """Product record of every product and variation, stock included, as a new snapshot."""
+    records = _products_all(ShopTables(spark, root), settings or SyncSettings())
+    return _seed(spark, "full_sync_products", "products", records, targets_dir)
 
 
 def blank_nulls(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
