@@ -44,6 +44,7 @@ def workspace(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 def context(spark: SparkSession, root: str, name: str, settings: SyncSettings | None = None,
             work: str | None = None) -> SyncContext:
+    """A sync context over the tables in ``root`` with its own log state and targets folder."""
     tables = ShopTables(spark, root)
     work = work or workspace(spark, name)
     return SyncContext(spark, tables, ChangeLog(spark, tables.trigger_table, f"{work}/log"),
@@ -53,6 +54,7 @@ def context(spark: SparkSession, root: str, name: str, settings: SyncSettings |
 # -- attribute pivots -----------------------------------------------------------------
 
 def eav_pivot_max(spark: SparkSession, root: str) -> DataFrame:
+    """Order attributes as one wide row per order post; the greatest text wins per key."""
     t = ShopTables(spark, root)
     orders = order_posts(t.posts, synced_only=False).select("ID")
     return order_attributes(orders, t.postmeta, ORDER_ATTRIBUTES).select(
@@ -60,6 +62,7 @@ def eav_pivot_max(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eav_pivot_last(spark: SparkSession, root: str) -> DataFrame:
+    """Line-item attributes as one wide row per line; the latest written row wins, with text defaults."""
     t = ShopTables(spark, root)
     wide = it.item_attributes(it.line_items(t.woocommerce_order_items), t.woocommerce_order_itemmeta,
                               it.ITEM_DEFAULTS)
@@ -67,11 +70,13 @@ def eav_pivot_last(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earliest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """First membership start text per member, across all memberships whatever their status."""
     t = ShopTables(spark, root)
     return eav.earliest_per_key(t.posts, t.postmeta, config.MEMBERSHIP_POST_TYPE, "_start_date")
 
 
 def join_via_attribute(spark: SparkSession, root: str) -> DataFrame:
+    """The customer of each order, reached through the order's customer-user attribute text."""
     t = ShopTables(spark, root)
     orders = order_posts(t.posts, synced_only=False).select("ID")
     attrs = order_attributes(orders, t.postmeta, {"_customer_user": "customer_user"})
@@ -79,6 +84,7 @@ def join_via_attribute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_meta_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute keys written more than once for one owner, which the pivots must resolve."""
     t = ShopTables(spark, root)
     return (eav.duplicate_keys(t.usermeta, "usermeta", "user_id")
             .unionByName(eav.duplicate_keys(t.postmeta, "postmeta", "post_id"))
@@ -89,22 +95,26 @@ def duplicate_meta_keys(spark: SparkSession, root: str) -> DataFrame:
 # -- taxonomy -------------------------------------------------------------------------
 
 def product_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Each object's distinct tag names, code-point sorted and joined with ';'."""
     t = ShopTables(spark, root)
     return taxonomy.tags(t.term_relationships, t.term_taxonomy, t.terms)
 
 
 def product_teacher(spark: SparkSession, root: str) -> DataFrame:
+    """Each object's least teacher term among its terms directly under the teachers term."""
     t = ShopTables(spark, root)
     return taxonomy.teachers_of(t.term_relationships, t.term_taxonomy, config.TEACHERS_TERM_ID)
 
 
 def taxonomy_facets(spark: SparkSession, root: str) -> DataFrame:
+    """Category, weekday, trimester and year labels of each product from its own terms."""
     t = ShopTables(spark, root)
     products = t.posts.where(F.col("post_type").isin(list(PRODUCT_POST_TYPES))).select("ID")
     return taxonomy.facets(products, t.term_relationships, PRODUCT_FACETS)
 
 
 def inherit_from_parent(spark: SparkSession, root: str) -> DataFrame:
+    """Teacher and tags of each product, taken from the parent product for a variation."""
     t = ShopTables(spark, root)
     products = t.posts.where(F.col("post_type").isin(list(PRODUCT_POST_TYPES)))
     rel = t.term_relationships
@@ -115,17 +125,20 @@ def inherit_from_parent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def taxonomy_ancestors(spark: SparkSession, root: str) -> DataFrame:
+    """Every ancestor of every taxonomy term, at the least number of parent links."""
     t = ShopTables(spark, root)
     return taxonomy.ancestors(t.term_taxonomy).select(
         "term_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
 
 
 def teacher_descendants(spark: SparkSession, root: str) -> DataFrame:
+    """Teachers at any depth below the teachers term."""
     t = ShopTables(spark, root)
     return taxonomy.descendants_of(t.term_taxonomy, t.terms, config.TEACHERS_TERM_ID)
 
 
 def product_root(spark: SparkSession, root: str) -> DataFrame:
+    """The root post of each product or variation by parent links; NULL on a cycle."""
     t = ShopTables(spark, root)
     return taxonomy.product_root(t.posts, PRODUCT_POST_TYPES)
 
@@ -133,22 +146,26 @@ def product_root(spark: SparkSession, root: str) -> DataFrame:
 # -- change log -----------------------------------------------------------------------
 
 def pending_changes(spark: SparkSession, root: str, table_name: str = "wc_customer_lookup") -> DataFrame:
+    """Unprocessed log rows of one source table."""
     t = ShopTables(spark, root)
     return ch.pending(t.trigger_table, table_name)
 
 
 def compact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pending log rows compacted to one change per table and key."""
     t = ShopTables(spark, root)
     return ch.compact(ch.pending(t.trigger_table)).select(
         "table_name", "id", "trigger_id", "created_at", "operation", "n_changes")
 
 
 def route_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Compacted pending changes fanned out to the handlers that process them."""
     t = ShopTables(spark, root)
     return ch.route(ch.compact(ch.pending(t.trigger_table)))
 
 
 def rekey_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose membership posts have pending changes."""
     t = ShopTables(spark, root)
     ids = ch.ids_for(ch.pending(t.trigger_table), "posts")
     return rekey_membership_posts(ids, t.posts, t.wc_customer_lookup).select(F.col("id").alias("customer_id"))
@@ -166,11 +183,13 @@ def ack_changes(spark: SparkSession, root: str, hwm: int | None = None,
 
 
 def unrouted_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pending changes of tables no handler reads, which would otherwise wait unnoticed."""
     t = ShopTables(spark, root)
     return ch.unrouted(t.trigger_table)
 
 
 def dangling_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pending log rows whose key no longer exists in the table they name."""
     t = ShopTables(spark, root)
     keys = (t.wc_customer_lookup.select(F.lit("wc_customer_lookup").alias("table_name"), F.col("customer_id").alias("id"))
             .unionByName(t.posts.select(F.lit("posts").alias("table_name"), F.col("ID").alias("id")))
@@ -183,6 +202,7 @@ def dangling_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Pending backlog per table and log day, to watch for stuck syncs."""
     t = ShopTables(spark, root)
     return ch.pending(t.trigger_table).groupBy("table_name", "created_at").agg(
         F.count(F.lit(1)).alias("pending_rows"), F.count_distinct("id").alias("distinct_ids"),
@@ -211,6 +231,7 @@ def churn_top_keys(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
 
 
 def approx_changed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct changed keys per table and month, for capacity planning."""
     t = ShopTables(spark, root)
     return (t.trigger_table.groupBy("table_name", F.trunc("created_at", "month").alias("month"))
             .agg(F.approx_count_distinct("id", 0.01).cast("double").alias("est_distinct_ids"),
@@ -220,23 +241,27 @@ def approx_changed_keys(spark: SparkSession, root: str) -> DataFrame:
 # -- scalar renderings ----------------------------------------------------------------
 
 def state_names(spark: SparkSession, root: str) -> DataFrame:
+    """Full US state names for exact upper-case state codes."""
     t = ShopTables(spark, root)
     return t.wc_customer_lookup.select("customer_id", "state", state_name(F.col("state")).alias("State"))
 
 
 def plan_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Plan label of each membership post."""
     t = ShopTables(spark, root)
     return (t.posts.where(F.col("post_type") == config.MEMBERSHIP_POST_TYPE)
             .select("ID", "post_parent", plan_label(F.col("post_parent")).alias("Plan")))
 
 
 def order_status_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The CRM's order status of each order post; NULL for statuses that are not synced."""
     t = ShopTables(spark, root)
     return order_posts(t.posts, synced_only=False).select(
         "ID", "post_status", order_status_label(F.col("post_status")).alias("Order_Status"))
 
 
 def first_present(spark: SparkSession, root: str) -> DataFrame:
+    """Street and landmark of each member: billing values, falling back to shipping ones."""
     t = ShopTables(spark, root)
     customers = t.wc_customer_lookup.where(F.col("user_id").isNotNull()).select("customer_id", "user_id")
     um = t.usermeta.join(customers.select("user_id"), "user_id", "left_semi")
@@ -245,6 +270,7 @@ def first_present(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_money_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order totals stored as text, parsed into bounded two-place decimals."""
     t = ShopTables(spark, root)
     orders = order_posts(t.posts, synced_only=False).select("ID")
     raw = order_attributes(orders, t.postmeta, {"_order_total": "raw"})
@@ -252,6 +278,7 @@ def clean_money_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_datetimes(spark: SparkSession, root: str) -> DataFrame:
+    """Date, time-of-day and ISO renderings of order and product post dates."""
     t = ShopTables(spark, root)
     return (t.posts.where(F.col("post_type").isin([config.ORDER_POST_TYPE, *PRODUCT_POST_TYPES]))
             .select("ID", date_text("post_date").alias("date_text"),
@@ -260,6 +287,7 @@ def format_datetimes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def override_unless_sentinel_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Product id of each line: the variation unless it is "0" or missing."""
     t = ShopTables(spark, root)
     wide = it.item_attributes(it.line_items(t.woocommerce_order_items), t.woocommerce_order_itemmeta)
     return wide.select("order_item_id",
@@ -267,6 +295,7 @@ def override_unless_sentinel_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dates_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dates rendered as yyyy-MM-dd text, also inside a struct and a list."""
     t = ShopTables(spark, root)
     c = t.wc_customer_lookup
     record = c.select(
@@ -335,6 +364,7 @@ def full_sync_products(spark: SparkSession, root: str, settings: SyncSettings |
 
 
 def blank_nulls(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Member records with every value as text and NULL as "", for a text sink."""
     return render_blank(_members_all(ShopTables(spark, root), settings or SyncSettings()))
 
 
@@ -347,10 +377,12 @@ def csv_payload(spark: SparkSession, root: str, settings: SyncSettings | None =
 
 
 def json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Order records as JSON objects, decimals as text and NULL members kept."""
     return render_json(_orders_all(ShopTables(spark, root)), "Order_Number")
 
 
 def chunk_batches(spark: SparkSession, root: str, chunk_size: int = config.DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Order items cut into delivery chunks of at most ``chunk_size`` without a global order."""
     t = ShopTables(spark, root)
     return cut_chunks(t.woocommerce_order_items.select("order_item_id"), chunk_size)
 
@@ -396,6 +428,7 @@ def members_by_plan(spark: SparkSession, root: str, settings: SyncSettings | Non
 
 
 def group_to_list(spark: SparkSession, root: str) -> DataFrame:
+    """Item ids per order, sorted with repeats kept, as a replay manifest needs."""
     t = ShopTables(spark, root)
     return (t.woocommerce_order_items.groupBy("order_id")
             .agg(F.array_sort(F.collect_list("order_item_id")).alias("item_ids"))
@@ -410,11 +443,13 @@ def _refund_lines(t: ShopTables) -> DataFrame:
 
 
 def target_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """For each refund line, the refunded line's quantity and refund amount in the target."""
     t = ShopTables(spark, root)
     return it.target_lookup(_refund_lines(t), t.crm_order_items)
 
 
 def lookup_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """For each refund line, its prior state from the target, else from the source line."""
     t = ShopTables(spark, root)
     prior = it.with_prior_state(_refund_lines(t), t.crm_order_items, t.woocommerce_order_items,
                                 t.woocommerce_order_itemmeta)
@@ -422,6 +457,7 @@ def lookup_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_adjust(spark: SparkSession, root: str) -> DataFrame:
+    """Per refund line, the patch by the original per-line formula against prior state."""
     t = ShopTables(spark, root)
     prior = it.with_prior_state(_refund_lines(t), t.crm_order_items, t.woocommerce_order_items,
                                 t.woocommerce_order_itemmeta)
@@ -429,11 +465,13 @@ def refund_adjust(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refund_state(spark: SparkSession, root: str) -> DataFrame:
+    """Net quantity and refund amount of every refunded line, recomputed from the source."""
     t = ShopTables(spark, root)
     return it.refund_state(t.woocommerce_order_items, t.woocommerce_order_itemmeta)
 
 
 def reconcile_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items whose target record is missing, orphaned or disagrees with the source."""
     t = ShopTables(spark, root)
     return it.reconcile(t.woocommerce_order_items, t.woocommerce_order_itemmeta, t.crm_order_items)
 
@@ -455,6 +493,7 @@ def quarantine_orders(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def orphan_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Membership posts that can never reach a member record (no customer for the author)."""
     t = ShopTables(spark, root)
     users = t.wc_customer_lookup.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("post_author"))
     return (t.posts.where(F.col("post_type") == config.MEMBERSHIP_POST_TYPE)
@@ -462,12 +501,14 @@ def orphan_memberships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order items whose order post does not exist."""
     t = ShopTables(spark, root)
     return (t.woocommerce_order_items.join(t.posts.select(F.col("ID").alias("order_id")), "order_id", "left_anti")
             .select("order_item_id", "order_id", "order_item_type"))
 
 
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, NULL keys and repeated keys of every source table; fails on a schema mismatch."""
     return check_sources(ShopTables(spark, root))
 
 
@@ -493,39 +534,47 @@ def _sync_table(spark: SparkSession, root: str, table: str, handler: str, name:
 
 
 def sync_members(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Member records for customers with pending changes, upserted; the customer log acknowledged."""
     return _sync_table(spark, root, "wc_customer_lookup", "members", "sync_members", settings) \
         .select(*MEMBER_SCHEMA.fieldNames())
 
 
 def sync_members_from_posts(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Member records for members whose membership posts changed (all posts routes run)."""
     return _sync_table(spark, root, "posts", "members_from_posts", "sync_members_from_posts", settings) \
         .select(*MEMBER_SCHEMA.fieldNames())
 
 
 def sync_orders(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Order records for pending order posts, upserted; posts acknowledged once every posts route ran."""
     return _sync_table(spark, root, "posts", "orders", "sync_orders", settings).select(*ORDER_SCHEMA.fieldNames())
 
 
 def sync_new_products(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Product records with stock for products logged as inserted."""
     return _sync_table(spark, root, "posts", "new_products", "sync_new_products", settings)
 
 
 def sync_updated_products(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Product records for products logged only as updated; the target keeps its stock."""
     return _sync_table(spark, root, "posts", "updated_products", "sync_updated_products", settings) \
         .drop("Available_Stock")
 
 
 def sync_order_items(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Sale-line records for pending order items, upserted before the refund patches."""
     return _sync_table(spark, root, "woocommerce_order_items", "order_items", "sync_order_items", settings) \
         .select(*ORDER_ITEM_SCHEMA.fieldNames())
 
 
 def sync_refunds(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Refund patches (quantity, amount, status) of refunded lines touched by pending item changes."""
     return _sync_table(spark, root, "woocommerce_order_items", "refunds", "sync_refunds", settings) \
         .select("Order_Item_ID", "Item_Quantity", "Refund_Amount", "Order_Item_Status")
 
 
 def sync_teachers(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Teacher records for pending taxonomy changes of direct children of the teachers term."""
     return _sync_table(spark, root, "term_taxonomy", "teachers", "sync_teachers", settings)
 
 
@@ -569,6 +618,7 @@ def sync_cycle(spark: SparkSession, root: str, settings: SyncSettings | None = N
 
 
 def sync_until_drained(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
+    """Repeat sync cycles until no routed change is pending; returns the final log flags."""
     ctx = context(spark, root, "sync_until_drained", settings)
     return run_until_drained(ctx)
 
@@ -593,18 +643,23 @@ def backfill_member_since(spark: SparkSession, root: str, names: list[str] | Non
 # -- streams --------------------------------------------------------------------------
 
 def stream_sync(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
-    ctx = context(spark, root, "stream_sync", settings)
-    run_stream_sync(ctx, root, f"{ctx.targets_dir}/../stream_checkpoint", file_glob="trigger_table.parquet")
+    """Drain the log as a stream (all that is available, then stop); returns the log's
+    (trigger_id, is_processed) afterwards."""
+    work = workspace(spark, "stream_sync")
+    ctx = context(spark, root, "stream_sync", settings, work)
+    run_stream_sync(ctx, root, f"{work}/checkpoint", file_glob="trigger_table.parquet")
     return ctx.log.rows().select("trigger_id", "is_processed")
 
 
 def stream_pending_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The compacted pending change per key, kept up to date while the log streams in."""
     work = workspace(spark, "stream_pending_by_key")
     return stream_state.stream_pending_by_key(spark, root, f"{work}/view", f"{work}/checkpoint",
                                               file_glob="trigger_table.parquet")
 
 
 def stream_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Logged changes per day and table as the log streams in, late rows included."""
     work = workspace(spark, "stream_daily_changes")
     return stream_state.stream_daily_changes(spark, root, f"{work}/view", f"{work}/checkpoint",
                                              file_glob="trigger_table.parquet").select(

@@ -133,4 +133,5 @@ def _all(conds: list[Column]) -> Column:
 
 
 def as_log(df: DataFrame) -> DataFrame:
+    """The six log columns in their declared order."""
     return df.select(*LOG_COLUMNS)

@@ -123,6 +123,8 @@ def _teachers(ctx: SyncContext, keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Handler:
+    """An entity handler: its target, its record builder and the table rejected keys go back to."""
+
     target: str
     build: Builder
     requeue_table: str
@@ -217,6 +219,7 @@ def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
 
 
 def routed_pending(ctx: SyncContext) -> bool:
+    """Whether any routed table still has pending log rows."""
     return not pending(ctx.log.rows(), list(ctx.settings.routes)).isEmpty()
 
 

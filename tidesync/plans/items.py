@@ -25,6 +25,7 @@ ITEM_DEFAULTS = {"qty": "0", "line_subtotal": "0", "line_total": "0", "product_i
 
 
 def line_items(items: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """(order_item_id, order_id) of line items, all or the changed ones."""
     lines = items.where(F.col("order_item_type") == "line_item").select("order_item_id", "order_id")
     return lines if ids is None else changed_rows(lines, "order_item_id", ids)
 

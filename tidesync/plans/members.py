@@ -28,6 +28,7 @@ def state_name(c):
 
 
 def plan_label(c):
+    """Plan id -> plan label; unknown ids NULL."""
     return map_codes(c, PLAN_LABELS)
 
 

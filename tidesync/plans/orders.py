@@ -27,6 +27,7 @@ def order_status_label(c):
 
 
 def order_posts(posts: DataFrame, synced_only: bool = True) -> DataFrame:
+    """Order posts, by default only those in the five synced statuses (exact spelling)."""
     orders = posts.where(F.col("post_type") == ORDER_POST_TYPE)
     if synced_only:
         orders = orders.where(F.col("post_status").isin(list(SYNCED_ORDER_STATUSES)))

@@ -13,6 +13,7 @@ from ..schemas import PRODUCT_SCHEMA, TEACHER_SCHEMA
 
 
 def product_posts(posts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Product and variation posts, all or the changed ones."""
     p = posts.where(F.col("post_type").isin(list(PRODUCT_POST_TYPES)))
     return p if ids is None else changed_rows(p, "ID", ids)
 

@@ -35,6 +35,8 @@ ACKED_ID_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 
 
 class ChangeLog:
+    """A read-only base log plus this sync's appended rows and acknowledgements."""
+
     def __init__(self, spark: SparkSession, base: DataFrame, state_dir: str):
         self.spark = spark
         self.base = base

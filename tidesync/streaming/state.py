@@ -49,6 +49,7 @@ def stream_pending_by_key(spark: SparkSession, folder: str, out_dir: str, checkp
 
 
 def pending_by_key_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest state per key from the per-batch outputs."""
     parts = spark.read.schema(PENDING_BY_KEY).parquet(out_dir)
     return parts.groupBy("table_name", "id").agg(
         F.max("trigger_id").alias("trigger_id"),
@@ -78,6 +79,7 @@ def stream_daily_changes(spark: SparkSession, folder: str, out_dir: str, checkpo
 
 
 def daily_changes_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-day counts from the latest per-(day, table, id) state in the per-batch outputs."""
     parts = spark.read.schema(DAILY_BY_ID).parquet(out_dir)
     per_id = parts.groupBy("created_at", "table_name", "id").agg(
         F.max("n_rows").alias("n_rows"), F.max("n_inserts").alias("n_inserts"))
