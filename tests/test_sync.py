@@ -79,3 +79,13 @@ def test_stream_equals_batch_and_survives_a_restart(spark, batch_run, tmp_path):
     streamed = sorted(tuple(r) for r in ctx.log.rows().select("trigger_id", "is_processed").collect())
     batched = sorted(tuple(r) for r in batch_ctx.log.rows().select("trigger_id", "is_processed").collect())
     assert streamed == batched
+
+
+def test_stream_views_of_an_empty_log(spark, tmp_path):
+    from tidesync.schemas import LOG_SCHEMA
+    from tidesync.streaming.state import stream_daily_changes, stream_pending_by_key
+
+    folder = str(tmp_path / "empty_log")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(folder)
+    assert stream_pending_by_key(spark, folder, str(tmp_path / "v1"), str(tmp_path / "c1")).count() == 0
+    assert stream_daily_changes(spark, folder, str(tmp_path / "v2"), str(tmp_path / "c2")).count() == 0

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,14 @@ from pyspark.sql import types as T
 from .sync import log_stream
 
 
+def _parts(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Every batch output written so far (none yet: an empty frame)."""
+    try:
+        return spark.read.schema(schema).parquet(out_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _run(agg: DataFrame, out_dir: str, checkpoint_location: str) -> None:
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
@@ -50,7 +59,7 @@ def stream_pending_by_key(spark: SparkSession, folder: str, out_dir: str, checkp
 
 def pending_by_key_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest state per key from the per-batch outputs."""
-    parts = spark.read.schema(PENDING_BY_KEY).parquet(out_dir)
+    parts = _parts(spark, out_dir, PENDING_BY_KEY)
     return parts.groupBy("table_name", "id").agg(
         F.max("trigger_id").alias("trigger_id"),
         F.when(F.max("any_insert"), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("operation"),
@@ -80,7 +89,7 @@ def stream_daily_changes(spark: SparkSession, folder: str, out_dir: str, checkpo
 
 def daily_changes_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-day counts from the latest per-(day, table, id) state in the per-batch outputs."""
-    parts = spark.read.schema(DAILY_BY_ID).parquet(out_dir)
+    parts = _parts(spark, out_dir, DAILY_BY_ID)
     per_id = parts.groupBy("created_at", "table_name", "id").agg(
         F.max("n_rows").alias("n_rows"), F.max("n_inserts").alias("n_inserts"))
     return per_id.groupBy("created_at", "table_name").agg(
