@@ -10,7 +10,9 @@ pending.
 
 from __future__ import annotations
 
+import threading
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -50,12 +52,14 @@ class SyncContext:
     receiver: Sender | None = None
     delivery_parallelism: int | None = None
     _targets: dict[str, KeyedTarget] = field(default_factory=dict, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def target(self, name: str) -> KeyedTarget:
-        if name not in self._targets:
-            schema, key = TARGETS[name]
-            self._targets[name] = KeyedTarget(self.spark, f"{self.targets_dir.rstrip('/')}/{name}", schema, key)
-        return self._targets[name]
+        with self._lock:
+            if name not in self._targets:
+                schema, key = TARGETS[name]
+                self._targets[name] = KeyedTarget(self.spark, f"{self.targets_dir.rstrip('/')}/{name}", schema, key)
+            return self._targets[name]
 
 
 def rekey_membership_posts(post_ids: DataFrame, posts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -176,26 +180,20 @@ def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFra
     return records, n, rejected
 
 
-def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
-               outputs: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run one pass over the routed tables (all, or ``tables``); one report row per handler.
+def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
+               outputs: dict[str, DataFrame] | None = None) -> tuple[list[tuple], list[str]]:
+    """Run the handler chain of every routed table; returns (report rows, fully synced tables).
 
-    Unrouted tables with pending rows are reported with handler NULL and stay pending.
-    ``outputs``, when given, receives each handler's records as sent to its target.
+    Chains of different tables are independent and run concurrently from a thread pool,
+    so the many small jobs of an incremental run overlap instead of queueing; within a
+    chain handlers run in order (order items before refunds). A failing handler does not
+    stop the others, but its table is not reported as synced.
     """
-    routes = {t: h for t, h in ctx.settings.routes.items() if tables is None or t in tables}
-    pend = pending(ctx.log.rows())
-    hwm = pend.agg(F.max("trigger_id")).first()[0]
-    report: list[tuple] = []
-    if hwm is None:
-        return ctx.spark.createDataFrame(report, REPORT_SCHEMA)
-    keys = cut(compact(pend.where(F.col("trigger_id") <= hwm)))
-    acked: list[str] = []
-    for table, handlers in routes.items():
+    def chain(table: str, handlers: list[str]) -> tuple[list[tuple], bool]:
         table_keys = keys.where(F.col("table_name") == table)
         if table_keys.isEmpty():
-            continue
-        ok = True
+            return [], False
+        rows, ok = [], True
         for name in handlers:
             try:
                 records, n, rejected = apply_handler(ctx, name, table_keys)
@@ -203,13 +201,39 @@ def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
                     outputs[name] = records
                 else:
                     records.unpersist()
-                report.append((table, name, HANDLERS[name].target, n, rejected, "ok", None))
+                rows.append((table, name, HANDLERS[name].target, n, rejected, "ok", None))
             except Exception as exc:
                 ok = False
-                report.append((table, name, HANDLERS[name].target, None, None, "failed",
-                               "".join(traceback.format_exception_only(exc)).strip()[:2000]))
+                rows.append((table, name, HANDLERS[name].target, None, None, "failed",
+                             "".join(traceback.format_exception_only(exc)).strip()[:2000]))
+        return rows, ok
+
+    with ThreadPoolExecutor(max_workers=max(1, len(routes))) as pool:
+        futures = {table: pool.submit(chain, table, handlers) for table, handlers in routes.items()}
+    report: list[tuple] = []
+    done: list[str] = []
+    for table in routes:
+        rows, ok = futures[table].result()
+        report += rows
         if ok:
-            acked.append(table)
+            done.append(table)
+    return report, done
+
+
+def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
+               outputs: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run one pass over the routed tables (all, or ``tables``); one report row per handler.
+
+    Unrouted tables with pending rows are reported with handler NULL and stay pending.
+    ``outputs``, when given, receives each handler's records as sent to its target.
+    """
+    routes = {t: h for t, h in ctx.settings.routes.items() if tables is None or t in tables}
+    pend = pending(ctx.log.rows())
+    hwm = pend.agg(F.max("trigger_id")).first()[0]
+    if hwm is None:
+        return ctx.spark.createDataFrame([], REPORT_SCHEMA)
+    keys = cut(compact(pend.where(F.col("trigger_id") <= hwm)))
+    report, acked = run_routes(ctx, keys, routes, outputs)
     ctx.log.ack_through(acked, hwm)
     others = (keys.where(~F.col("table_name").isin(list(ctx.settings.routes)))
               .groupBy("table_name").agg(F.sum("n_changes").alias("records")).collect())

@@ -19,6 +19,7 @@ sequence that was read means later arrivals stay pending.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ class ChangeLog:
         self.spark = spark
         self.base = base
         self.state_dir = state_dir.rstrip("/")
+        # Appends read the current greatest sequence; concurrent appenders take turns.
+        self._lock = threading.Lock()
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         try:
@@ -75,9 +78,9 @@ class ChangeLog:
 
         New trigger ids are distinct and above every id already in the log.
         """
-        base_id = F.lit(self.raw().agg(F.max("trigger_id")).first()[0] or 0).cast("bigint")
-        rows = log_rows(keys, table_name, operation, run_date, base_id)
-        return self.append(rows)
+        with self._lock:
+            base_id = F.lit(self.raw().agg(F.max("trigger_id")).first()[0] or 0).cast("bigint")
+            return self.append(log_rows(keys, table_name, operation, run_date, base_id))
 
     def enqueue_manifest(self, manifest: DataFrame, run_date: _dt.date) -> DataFrame:
         """Replay a manifest of ``(ID, order_item_id)``: one INSERT per distinct order
@@ -86,8 +89,9 @@ class ChangeLog:
         item_rows = manifest.select(F.col("order_item_id").alias("id"),
                                     F.lit("woocommerce_order_items").alias("table_name"))
         keys = orders.unionByName(item_rows)
-        base_id = F.lit(self.raw().agg(F.max("trigger_id")).first()[0] or 0).cast("bigint")
-        return self.append(log_rows(keys, F.col("table_name"), "INSERT", run_date, base_id))
+        with self._lock:
+            base_id = F.lit(self.raw().agg(F.max("trigger_id")).first()[0] or 0).cast("bigint")
+            return self.append(log_rows(keys, F.col("table_name"), "INSERT", run_date, base_id))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append prepared log rows (written once into a new folder, then read back)."""

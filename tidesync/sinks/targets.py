@@ -9,6 +9,7 @@ complete version, and an unpublished folder from a failed attempt is simply igno
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ class KeyedTarget:
         self.key = key
         self.initial = initial
         self._known: tuple[int, str | None] | None = None
+        # Writers in one process (concurrent handler chains) publish one at a time.
+        self._lock = threading.RLock()
 
     # -- versions ---------------------------------------------------------------------
     def _versions(self) -> DataFrame | None:
@@ -115,17 +118,20 @@ class KeyedTarget:
     def upsert(self, updates: DataFrame, ignore_nulls: bool = False) -> DataFrame:
         """Upsert and publish the new snapshot. Idempotent: the same updates twice give
         the same state."""
-        latest = self._latest()
-        return self.publish(self.merged(updates, ignore_nulls, latest), latest[0])
+        with self._lock:
+            latest = self._latest()
+            return self.publish(self.merged(updates, ignore_nulls, latest), latest[0])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append rows without matching keys and publish the new snapshot."""
-        latest = self._latest()
-        cur = self.current(latest)
-        add = rows.select(*[(F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                             else F.lit(None).cast(f.dataType)).alias(f.name) for f in self.schema.fields])
-        return self.publish(cur.unionByName(add), latest[0])
+        with self._lock:
+            latest = self._latest()
+            cur = self.current(latest)
+            add = rows.select(*[(F.col(f.name).cast(f.dataType) if f.name in rows.columns
+                                 else F.lit(None).cast(f.dataType)).alias(f.name) for f in self.schema.fields])
+            return self.publish(cur.unionByName(add), latest[0])
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the target's state (initial load or full rebuild)."""
-        return self.publish(rows)
+        with self._lock:
+            return self.publish(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ..operators.changes import compact, pending
-from ..plans.cycle import SyncContext, apply_handler
+from ..plans.cycle import SyncContext, run_routes
 from ..schemas import LOG_SCHEMA
 
 
@@ -41,18 +41,8 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
         rows.unpersist()
         return
     keys = compact(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    done: list[str] = []
-    for table, handlers in ctx.settings.routes.items():
-        table_keys = keys.where(F.col("table_name") == table)
-        if table_keys.isEmpty():
-            continue
-        try:
-            for name in handlers:
-                apply_handler(ctx, name, table_keys)[0].unpersist()
-            done.append(table)
-        except Exception:
-            # The table stays pending; a later batch or cycle retries its keys.
-            continue
+    # A table whose handlers fail stays pending; a later batch or cycle retries its keys.
+    _, done = run_routes(ctx, keys, ctx.settings.routes)
     if after_targets is not None:
         after_targets(batch_id)
     if done:
