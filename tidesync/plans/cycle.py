@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import MEMBERSHIP_POST_TYPE, SyncSettings
+from ..config import MEMBERSHIP_POST_TYPE, ORDERED_ROUTES, SyncSettings
 from ..operators.changes import compact, pending
 from ..operators.iterate import cut
 from ..schemas import TARGETS
@@ -182,17 +182,17 @@ def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFra
 
 def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
                outputs: dict[str, DataFrame] | None = None) -> tuple[list[tuple], list[str]]:
-    """Run the handler chain of every routed table; returns (report rows, fully synced tables).
+    """Run the handlers of every routed table; returns (report rows, fully synced tables).
 
-    Chains of different tables are independent and run concurrently from a thread pool,
-    so the many small jobs of an incremental run overlap instead of queueing; within a
-    chain handlers run in order (order items before refunds). A failing handler does not
-    stop the others, but its table is not reported as synced.
+    Handlers are independent except within ``ORDERED_ROUTES`` (refunds after items), so
+    they run concurrently from a thread pool: the many small jobs of an incremental run
+    overlap instead of queueing. A failing handler does not stop the others, but its
+    table is not reported as synced.
     """
     def chain(table: str, handlers: list[str]) -> tuple[list[tuple], bool]:
         table_keys = keys.where(F.col("table_name") == table)
         if table_keys.isEmpty():
-            return [], False
+            return [], True
         rows, ok = [], True
         for name in handlers:
             try:
@@ -208,16 +208,21 @@ def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
                              "".join(traceback.format_exception_only(exc)).strip()[:2000]))
         return rows, ok
 
-    with ThreadPoolExecutor(max_workers=max(1, len(routes))) as pool:
-        futures = {table: pool.submit(chain, table, handlers) for table, handlers in routes.items()}
+    tasks = [(table, [name]) for table, handlers in routes.items() if table not in ORDERED_ROUTES
+             for name in handlers]
+    tasks += [(table, handlers) for table, handlers in routes.items() if table in ORDERED_ROUTES]
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [(table, pool.submit(chain, table, handlers)) for table, handlers in tasks]
     report: list[tuple] = []
-    done: list[str] = []
-    for table in routes:
-        rows, ok = futures[table].result()
+    status: dict[str, bool] = {}
+    for table, future in futures:
+        rows, ok = future.result()
         report += rows
-        if ok:
-            done.append(table)
-    return report, done
+        if rows:
+            status[table] = status.get(table, True) and ok
+        elif not ok:
+            status[table] = False
+    return report, [t for t in routes if status.get(t)]
 
 
 def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
