@@ -457,7 +457,7 @@ def lookup_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_adjust(spark: SparkSession, root: str) -> DataFrame:
-    """Per refund line, the patch by the original per-line formula against prior state."""
+    """Per refund line, the patch from that line alone against the prior state (not replay safe)."""
     t = ShopTables(spark, root)
     prior = it.with_prior_state(_refund_lines(t), t.crm_order_items, t.woocommerce_order_items,
                                 t.woocommerce_order_itemmeta)

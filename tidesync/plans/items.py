@@ -184,7 +184,7 @@ def with_prior_state(refunds: DataFrame, target: DataFrame, items: DataFrame, it
 
 
 def refund_adjust(prior: DataFrame) -> DataFrame:
-    """Per refund line, the patch by the original per-line formula against prior state.
+    """Per refund line, the patch from that line alone against the prior state.
 
     Target with an amount: (q + prior_qty, t + prior_amount); target without one, or only
     in the batch: (q + prior_qty, |t|); not found: (q, t).
