@@ -64,7 +64,10 @@ class ChangeLog:
 
     def resolve(self, log: DataFrame) -> DataFrame:
         """``log`` rows with ``is_processed`` after every recorded acknowledgement."""
-        marks = self._read("acks", ACK_SCHEMA).groupBy("table_name").agg(F.max("hwm").alias("__hwm"))
+        # One row per acknowledged table (marks are only written for routed tables), so the
+        # broadcast is bounded; a shuffle join on table_name would put a whole table's log
+        # rows into one partition.
+        marks = F.broadcast(self._read("acks", ACK_SCHEMA).groupBy("table_name").agg(F.max("hwm").alias("__hwm")))
         ids = self._read("acked_ids", ACKED_ID_SCHEMA).select(
             "table_name", "trigger_id", F.lit(True).alias("__acked")).distinct()
         log = log.join(marks, "table_name", "left").join(ids, ["table_name", "trigger_id"], "left")
