@@ -172,8 +172,11 @@ def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFra
         rejected = bad.count()
         if rejected:
             ctx.log.enqueue(bad, h.requeue_table, "UPDATE", ctx.settings.run_date)
-        records = records.join(results.where(F.col("status") == "accepted").select(target.key),
-                               target.key, "left_semi")
+        built = records
+        records = built.join(results.where(F.col("status") == "accepted").select(target.key),
+                             target.key, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        records.count()
+        built.unpersist()
     n = records.count()
     if n:
         target.upsert(records)
