@@ -89,3 +89,24 @@ def test_stream_views_of_an_empty_log(spark, tmp_path):
     spark.createDataFrame([], LOG_SCHEMA).write.parquet(folder)
     assert stream_pending_by_key(spark, folder, str(tmp_path / "v1"), str(tmp_path / "c1")).count() == 0
     assert stream_daily_changes(spark, folder, str(tmp_path / "v2"), str(tmp_path / "c2")).count() == 0
+
+
+def test_rejected_records_are_requeued_and_stay_pending(spark, data_dir, tmp_path):
+    import pandas as pd
+
+    from tidesync.plans.cycle import sync_until_drained
+
+    # A made-up receiving service for the test: it rejects members whose id is divisible by 7.
+    def receiver(chunk: pd.DataFrame) -> pd.DataFrame:
+        key = chunk.columns[0]
+        bad = chunk[key] % 7 == 0 if key == "Member_ID" else pd.Series(False, index=chunk.index)
+        return pd.DataFrame({key: chunk[key], "status": bad.map({True: "rejected", False: "accepted"}),
+                             "error": bad.map({True: "rejected for the test", False: None})})
+
+    ctx = _ctx(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "work"))
+    ctx.receiver = receiver
+    sync_until_drained(ctx)
+    members = {r.Member_ID for r in ctx.target("members").current().collect()}
+    assert members and all(m % 7 for m in members)
+    left = pending(ctx.log.rows()).where(F.col("table_name").isin(list(ROUTES))).collect()
+    assert left and all(r.table_name == "wc_customer_lookup" and r.id % 7 == 0 for r in left)

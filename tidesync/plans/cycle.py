@@ -264,8 +264,8 @@ def sync_until_drained(ctx: SyncContext, max_cycles: int = 20) -> DataFrame:
         if not routed_pending(ctx):
             break
         report = sync_cycle(ctx)
-        if report.where((F.col("status") == "ok") & (F.col("records") > 0)).isEmpty() and \
-                report.where(F.col("status") == "failed").count() > 0:
-            # No handler made progress and some failed: another cycle would fail the same way.
+        if report.where((F.col("status") == "ok") & (F.col("records") > 0)).isEmpty():
+            # Nothing reached a target: what is still pending failed or was rejected again,
+            # and another cycle would end the same way.
             break
     return ctx.log.rows().select("trigger_id", "is_processed")
