@@ -110,3 +110,17 @@ def test_rejected_records_are_requeued_and_stay_pending(spark, data_dir, tmp_pat
     assert members and all(m % 7 for m in members)
     left = pending(ctx.log.rows()).where(F.col("table_name").isin(list(ROUTES))).collect()
     assert left and all(r.table_name == "wc_customer_lookup" and r.id % 7 == 0 for r in left)
+
+
+def test_a_failing_handler_keeps_its_table_pending(spark, data_dir, tmp_path, monkeypatch):
+    from tidesync.plans import cycle
+
+    def broken(ctx, keys):
+        raise RuntimeError("order build failed for the test")
+
+    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken, "posts"))
+    ctx = _ctx(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "work"))
+    report = {(r.handler, r.status) for r in sync_cycle(ctx).collect()}
+    assert ("orders", "failed") in report and ("members", "ok") in report
+    left = {r.table_name for r in pending(ctx.log.rows()).select("table_name").distinct().collect()}
+    assert "posts" in left and "wc_customer_lookup" not in left and "woocommerce_order_items" not in left
