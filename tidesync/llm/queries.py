@@ -6,9 +6,18 @@ result; nothing is sampled or limited.
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from . import near_duplicates as near
+from .packing import pack
+from .tables import new_folder
+from .token_files import read_tokens, write_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +27,34 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, and the one that stays."""
     return near.near_duplicates(table(spark, folder, "documents"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def with_crc32(rows: DataFrame) -> DataFrame:
+    """Replace ``ids`` by their number and their CRC-32 as little-endian unsigned 32-bit integers."""
+    names = [c for c in rows.columns if c != "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, firsts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+            sums = np.array([zlib.crc32(values[a:b]) for a, b in zip(firsts[:-1], firsts[1:])], np.int64)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(np.diff(firsts).astype(np.int64)),
+                                              pa.array(sums)], [*names, "length", "ids_crc32"])
+    return rows.select(*names, "ids").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "length", "ids_crc32"]))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id files and describe each document's ids as they are read back."""
+    path = new_folder(spark, "tokens")
+    write_tokens(table(spark, folder, "documents"), path, tokenizer_file(), end_id=0)
+    return with_crc32(read_tokens(spark, path).drop("n_tokens")).withColumnRenamed("length", "n_tokens")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 ids."""
+    return with_crc32(pack(table(spark, folder, "documents"), tokenizer_file(), end_id=1))
