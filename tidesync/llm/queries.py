@@ -20,6 +20,7 @@ from . import near_duplicates as near
 from . import personal_data as personal
 from .decontamination import decontaminate
 from .packing import pack
+from .page_text import extract_text
 from .tables import new_folder
 from .token_files import read_tokens, write_tokens
 from .url_rules import URL_RULE, judge_urls
@@ -113,3 +114,8 @@ PAGE_RULES = [
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of each page is allowed, and by which rule."""
     return judge_urls(table(spark, folder, "pages"), spark.createDataFrame(PAGE_RULES, URL_RULE), keep=("page_id",))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each page, with lists and tables laid out."""
+    return extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
