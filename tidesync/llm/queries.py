@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, quality
+from . import language, ngram_model, quality
 from . import near_duplicates as near
 from . import personal_data as personal
 from .decontamination import decontaminate
@@ -119,3 +119,13 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each page, with lists and tables laid out."""
     return extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is, by single tokens and by a model of six sevenths of the documents."""
+    docs = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    model = ngram_model.learn(docs.where(~held_out))
+    return ngram_model.score(docs, model, learned=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
