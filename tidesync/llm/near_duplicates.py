@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import in_groups, stored
+from .tables import in_groups, in_slices, stored
 from .words import hash_words, mix, shingles
 
 
+#: Most ids that are broadcast (8 bytes each, about 40 in a hash table).
+BROADCAST_IDS = 2_000_000
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What counts as a near duplicate, and how thoroughly to search.
@@ -66,7 +70,7 @@ def signatures(docs: DataFrame, like: Similarity, doc_id: str = "doc_id", text:
     """Per document: ``n_shingles``, a digest of the whole set and the minwise tokens (NULL without words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = like.multipliers()
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, digests, minima = [], [], []
             for own in _sets(batch.column(1), like.words):
                 counts.append(len(own))
@@ -196,7 +200,7 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, like: Similarity) -> Dat
     that a chain of similar documents inside the group reaches.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in _sets(batch.column(1), like.words)], pa.binary())],
                 ["doc_id", "shingles"])
@@ -224,8 +228,13 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, like: Similarity) -> Dat
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     members = stored(groups.select("grp", F.explode("members").alias("doc_id")), "groups")
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    placed = members.join(texts.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary"), "doc_id")
+    wanted = stored(members.select("doc_id").distinct(), "grouped")
+    # Few documents are in groups. Up to a known number their ids are broadcast and all other texts
+    # stay where they are; beyond it Spark joins by id.
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
+    placed = members.join(texts.dropDuplicates(["doc_id"]), "doc_id")
     return placed.repartition("grp").sortWithinPartitions("grp").mapInArrow(in_groups("grp", each), "a long, b long")
 
 
