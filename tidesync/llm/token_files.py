@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .tables import in_slices
 from .tokens import encoder, with_end
 
 _SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
@@ -39,7 +40,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, firsts = with_end(*encoder(tokenizer).encode(batch.column(1)), end_id)
             counts = np.diff(firsts)
             yield pa.RecordBatch.from_arrays(
