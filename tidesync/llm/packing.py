@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import in_slices, stored
 from .tokens import encoder, with_end
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids array<int>, sequence_id long, offset long, open boolean"
@@ -109,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, windo
     """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Windows(length, windows, TaskContext.get().partitionId() << 36)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, firsts = with_end(*encoder(tokenizer).encode(batch.column(1)), end_id)
             for doc, a, b in zip(batch.column(0).to_pylist(), firsts[:-1].tolist(), firsts[1:].tolist()):
                 own.add(doc, 0, b - a, ids[a:b])
