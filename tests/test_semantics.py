@@ -309,3 +309,16 @@ def test_code_map_miss_and_null_label(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "c int")
     out = [r.v for r in df.select(map_codes("c", {1: "one"}, null_label="none").alias("v")).collect()]
     assert out == ["one", None, "none"]
+
+
+def test_times_inside_a_clock_change_are_rendered_as_stored(spark):
+    from tidesync.functions.columns import date_text, iso_datetime, time_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        at = spark.sql("select timestamp_ntz '2024-03-10 02:30:00' as at")
+        assert tuple(at.select(iso_datetime("at"), date_text("at"), time_text("at")).first()) == (
+            "2024-03-10T02:30:00Z", "2024-03-10", "02:30:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

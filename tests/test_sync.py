@@ -94,7 +94,7 @@ def test_stream_views_of_an_empty_log(spark, tmp_path):
 def test_rejected_records_are_requeued_and_stay_pending(spark, data_dir, tmp_path):
     import pandas as pd
 
-    from tidesync.plans.cycle import sync_until_drained
+    from tidesync.plans.cycle import DrainStopped, sync_until_drained
 
     # A made-up receiving service for the test: it rejects members whose id is divisible by 7.
     def receiver(chunk: pd.DataFrame) -> pd.DataFrame:
@@ -105,7 +105,8 @@ def test_rejected_records_are_requeued_and_stay_pending(spark, data_dir, tmp_pat
 
     ctx = _ctx(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "work"))
     ctx.receiver = receiver
-    sync_until_drained(ctx)
+    with pytest.raises(DrainStopped, match="wc_customer_lookup"):
+        sync_until_drained(ctx)
     members = {r.Member_ID for r in ctx.target("members").current().collect()}
     assert members and all(m % 7 for m in members)
     left = pending(ctx.log.rows()).where(F.col("table_name").isin(list(ROUTES))).collect()
@@ -124,3 +125,24 @@ def test_a_failing_handler_keeps_its_table_pending(spark, data_dir, tmp_path, mo
     assert ("orders", "failed") in report and ("members", "ok") in report
     left = {r.table_name for r in pending(ctx.log.rows()).select("table_name").distinct().collect()}
     assert "posts" in left and "wc_customer_lookup" not in left and "woocommerce_order_items" not in left
+
+
+def test_a_job_raises_its_handlers_error(spark, data_dir, monkeypatch):
+    from tidesync import jobs
+    from tidesync.plans import cycle
+
+    def broken(ctx, keys):
+        raise RuntimeError("order build failed for the test")
+
+    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken, "posts"))
+    with pytest.raises(RuntimeError, match="order build failed for the test"):
+        jobs.sync_orders(spark, os.path.join(data_dir, "sf0.001"))
+
+
+def test_streams_read_a_log_of_many_files(spark, data_dir, tmp_path):
+    from tidesync import jobs
+
+    source = os.path.join(data_dir, "sf0.001", "trigger_table.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / "trigger_table.parquet"))
+    one = jobs.stream_daily_changes(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert one and sorted(one) == sorted(jobs.stream_daily_changes(spark, str(tmp_path)).collect())

@@ -100,7 +100,7 @@ ORDER_POST_TYPE = "shop_order"
 MEMBERSHIP_POST_TYPE = "wc_user_membership"
 ACTIVE_MEMBERSHIP_STATUS = "wcm-active"
 
-DEFAULT_TAG = "wpdatabridge"
+DEFAULT_TAG = "shop-sync"
 DEFAULT_CHUNK_SIZE = 500
 
 

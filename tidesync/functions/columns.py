@@ -80,16 +80,16 @@ def to_long(c: ColumnOrName) -> Column:
 
 
 def iso_datetime(c: ColumnOrName) -> Column:
-    """Timestamp as ``yyyy-MM-dd'T'HH:mm:ss'Z'``; no zone shift for TIMESTAMP_NTZ."""
-    return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Timestamp as ``yyyy-MM-dd'T'HH:mm:ss'Z'``, as stored: formatting would convert through the session's zone."""
+    return F.concat(date_text(c), F.lit("T"), time_text(c), F.lit("Z"))
 
 
 def date_text(c: ColumnOrName) -> Column:
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    return F.substring(_col(c).cast("string"), 1, 10)
 
 
 def time_text(c: ColumnOrName) -> Column:
-    return F.date_format(_col(c), "HH:mm:ss")
+    return F.substring(_col(c).cast("string"), 12, 8)
 
 
 def split_full_name(c: ColumnOrName) -> Column:

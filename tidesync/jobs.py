@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from . import config
 from .config import PRODUCT_FACETS, PRODUCT_POST_TYPES, SyncSettings
-from .functions.columns import clean_money, date_text, iso_datetime, override_unless_sentinel
+from .functions.columns import clean_money, date_text, iso_datetime, override_unless_sentinel, time_text
 from .functions.records import blank_nulls as render_blank, dates_to_text as render_dates, json_records as render_json
 from .operators import changes as ch
 from .operators import eav, taxonomy
@@ -121,7 +121,7 @@ def inherit_from_parent(spark: SparkSession, root: str) -> DataFrame:
     inherited = taxonomy.inherit_from_parent(
         products, taxonomy.teachers_of(rel, t.term_taxonomy, config.TEACHERS_TERM_ID),
         taxonomy.tags(rel, t.term_taxonomy, t.terms))
-    return inherited.select("ID", "source_id", F.col("teacher_id").alias("Id"), "Tags")
+    return inherited.select("ID", "source_id", "teacher_id", "Tags")
 
 
 def taxonomy_ancestors(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +243,7 @@ def approx_changed_keys(spark: SparkSession, root: str) -> DataFrame:
 def state_names(spark: SparkSession, root: str) -> DataFrame:
     """Full US state names for exact upper-case state codes."""
     t = ShopTables(spark, root)
-    return t.wc_customer_lookup.select("customer_id", "state", state_name(F.col("state")).alias("State"))
+    return t.wc_customer_lookup.select("customer_id", "state", state_name(F.col("state")).alias("state_name"))
 
 
 def plan_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +282,7 @@ def format_datetimes(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return (t.posts.where(F.col("post_type").isin([config.ORDER_POST_TYPE, *PRODUCT_POST_TYPES]))
             .select("ID", date_text("post_date").alias("date_text"),
-                    F.date_format("post_date", "HH:mm:ss").alias("time_text"),
+                    time_text("post_date").alias("time_text"),
                     iso_datetime("post_date").alias("iso_text")))
 
 
@@ -521,7 +521,11 @@ def _sync_table(spark: SparkSession, root: str, table: str, handler: str, name:
     settings = settings or SyncSettings(routes=routes or dict(config.ROUTES))
     ctx = context(spark, root, name, settings)
     outputs: dict[str, DataFrame] = {}
-    run_cycle(ctx, tables=[table], outputs=outputs)
+    failed = run_cycle(ctx, tables=[table], outputs=outputs).where("status = 'failed'").select("handler", "error").collect()
+    if failed:
+        for records in outputs.values():
+            records.unpersist()
+        raise RuntimeError("; ".join(f"{row.handler}: {row.error}" for row in failed))
     for other, records in outputs.items():
         if other != handler:
             records.unpersist()
@@ -647,20 +651,20 @@ def stream_sync(spark: SparkSession, root: str, settings: SyncSettings | None =
     (trigger_id, is_processed) afterwards."""
     work = workspace(spark, "stream_sync")
     ctx = context(spark, root, "stream_sync", settings, work)
-    run_stream_sync(ctx, root, f"{work}/checkpoint", file_glob="trigger_table.parquet")
+    run_stream_sync(ctx, ctx.tables.path("trigger_table"), f"{work}/checkpoint")
     return ctx.log.rows().select("trigger_id", "is_processed")
 
 
 def stream_pending_by_key(spark: SparkSession, root: str) -> DataFrame:
     """The compacted pending change per key, kept up to date while the log streams in."""
     work = workspace(spark, "stream_pending_by_key")
-    return stream_state.stream_pending_by_key(spark, root, f"{work}/view", f"{work}/checkpoint",
-                                              file_glob="trigger_table.parquet")
+    return stream_state.stream_pending_by_key(spark, ShopTables(spark, root).path("trigger_table"),
+                                              f"{work}/view", f"{work}/checkpoint")
 
 
 def stream_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     """Logged changes per day and table as the log streams in, late rows included."""
     work = workspace(spark, "stream_daily_changes")
-    return stream_state.stream_daily_changes(spark, root, f"{work}/view", f"{work}/checkpoint",
-                                             file_glob="trigger_table.parquet").select(
+    return stream_state.stream_daily_changes(spark, ShopTables(spark, root).path("trigger_table"),
+                                             f"{work}/view", f"{work}/checkpoint").select(
         "created_at", "table_name", "n_rows", "n_inserts", "distinct_ids")

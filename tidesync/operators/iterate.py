@@ -30,20 +30,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fixpoint(first: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFrame],
-             max_rounds: int | None = None) -> DataFrame:
+def fixpoint(first: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFrame]) -> DataFrame:
     """Semi-naive iteration: ``step(frontier, known, round)`` returns only new rows.
 
-    Stops when a round adds nothing (or after ``max_rounds``, for callers that need a
-    hard bound).
+    Stops when a round adds nothing.
     """
     known = cut(first)
     frontier = known
     depth = 1
     while not frontier.isEmpty():
         depth += 1
-        if max_rounds is not None and depth > max_rounds:
-            break
         frontier = cut(step(frontier, known, depth))
         if frontier.isEmpty():
             break

@@ -208,7 +208,7 @@ def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
             except Exception as exc:
                 ok = False
                 rows.append((table, name, HANDLERS[name].target, None, None, "failed",
-                             "".join(traceback.format_exception_only(exc)).strip()[:2000]))
+                             "".join(traceback.format_exception_only(exc)).strip()))
         return rows, ok
 
     tasks = [(table, [name]) for table, handlers in routes.items() if table not in ORDERED_ROUTES
@@ -255,17 +255,23 @@ def routed_pending(ctx: SyncContext) -> bool:
     return not pending(ctx.log.rows(), list(ctx.settings.routes)).isEmpty()
 
 
-def sync_until_drained(ctx: SyncContext, max_cycles: int = 20) -> DataFrame:
+class DrainStopped(RuntimeError):
+    """A cycle handled nothing although routed changes are pending."""
+
+
+def sync_until_drained(ctx: SyncContext) -> DataFrame:
     """Repeat cycles until no routed change is pending (re-enqueued rejects included).
 
-    Returns the log's (trigger_id, is_processed) after the last cycle.
+    Returns the log's (trigger_id, is_processed) after the last cycle. When a cycle handles
+    nothing, the next would end the same way: what is still pending is raised as an error.
     """
-    for _ in range(max_cycles):
-        if not routed_pending(ctx):
-            break
+    while routed_pending(ctx):
         report = sync_cycle(ctx)
-        if report.where((F.col("status") == "ok") & (F.col("records") > 0)).isEmpty():
-            # Nothing reached a target: what is still pending failed or was rejected again,
-            # and another cycle would end the same way.
-            break
+        if report.where("status = 'failed' or rejected > 0").isEmpty():
+            continue
+        if report.where("status = 'ok' and records > 0").isEmpty():
+            left = pending(ctx.log.rows(), list(ctx.settings.routes)).groupBy("table_name").count().collect()
+            errors = {row["error"] for row in report.where("error is not null").select("error").collect()}
+            raise DrainStopped("still pending: " + ", ".join(f"{r['table_name']} {r['count']}" for r in left)
+                               + "".join(f"; {e}" for e in sorted(errors)))
     return ctx.log.rows().select("trigger_id", "is_processed")

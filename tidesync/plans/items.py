@@ -195,7 +195,7 @@ def refund_adjust(prior: DataFrame) -> DataFrame:
     amount = (F.when(with_amount, F.col("t") + F.col("prior_amount"))
               .when(src == "none", F.col("t")).otherwise(F.abs("t")))
     return prior.select(
-        "order_item_id", F.col("refunded_item_id").alias("Order_Item_ID"),
+        "order_item_id", "refunded_item_id",
         qty.cast(MONEY).alias("Item_Quantity"), amount.cast(MONEY).alias("Refund_Amount"),
         F.lit("Refunded").alias("Order_Item_Status"))
 

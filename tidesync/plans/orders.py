@@ -53,7 +53,8 @@ def customer_by_user(customers: DataFrame) -> DataFrame:
 
 def attach_member(orders_with_attrs: DataFrame, customers: DataFrame) -> DataFrame:
     """Add Member_ID through the customer-user attribute text (trimmed, base-10)."""
-    keyed = orders_with_attrs.withColumn("user_id", to_long("customer_user"))
+    # Guests carry user 0: as NULL they stay out of the join, however many they are.
+    keyed = orders_with_attrs.withColumn("user_id", F.nullif(to_long("customer_user"), F.lit(0)))
     return left_join_keyed(keyed, customer_by_user(customers), "user_id").drop("user_id")
 
 

@@ -55,7 +55,7 @@ SELECT c.customer_id AS Member_ID, c.first_name AS First_Name, c.last_name AS La
        e.end_text AS Membership_Expiration,
        since.first_start AS Member_Since,
        'Active' AS Member_Status,
-       'wpdatabridge - ' || strftime(current_date, '%Y-%m-%d') AS Source
+       'shop-sync - ' || strftime(current_date, '%Y-%m-%d') AS Source
 FROM wc_customer_lookup c
 LEFT JOIN s ON s.code = c.state
 LEFT JOIN ua ON ua.user_id = c.user_id

@@ -13,7 +13,7 @@ WITH p AS (
     JOIN terms t ON t.term_id = x.term_id
     GROUP BY r.object_id
 )
-SELECT p.ID, p.source_id, teacher.teacher_id AS Id, coalesce(tags.tags, '') AS Tags
+SELECT p.ID, p.source_id, teacher.teacher_id, coalesce(tags.tags, '') AS Tags
 FROM p
 LEFT JOIN teacher ON teacher.object_id = p.source_id
 LEFT JOIN tags ON tags.object_id = p.source_id

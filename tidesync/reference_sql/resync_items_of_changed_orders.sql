@@ -47,7 +47,7 @@ SELECT l.order_item_id AS Order_Item_ID, l.order_id AS Parent_Order_Number,
        TRY_CAST(l.line_subtotal AS DECIMAL(16, 2)) AS Revenue,
        CASE WHEN l.variation_id IS NOT NULL AND l.variation_id <> '0' THEN l.variation_id ELSE l.product_id END
            AS Original_Product_ID,
-       'wpdatabridge - ' || strftime(current_date, '%Y-%m-%d') AS Source,
+       'shop-sync - ' || strftime(current_date, '%Y-%m-%d') AS Source,
        false AS Legacy_Flag
 FROM lines l JOIN posts p ON p.ID = l.order_id
 WHERE l.refunded_item_id IS NULL

@@ -11,5 +11,5 @@ WITH s(code, name) AS (VALUES
     ('PA', 'Pennsylvania'), ('RI', 'Rhode Island'), ('SC', 'South Carolina'), ('SD', 'South Dakota'),
     ('TN', 'Tennessee'), ('TX', 'Texas'), ('UT', 'Utah'), ('VT', 'Vermont'), ('VA', 'Virginia'),
     ('WA', 'Washington'), ('WV', 'West Virginia'), ('WI', 'Wisconsin'), ('WY', 'Wyoming'))
-SELECT c.customer_id, c.state, s.name AS State
+SELECT c.customer_id, c.state, s.name AS state_name
 FROM wc_customer_lookup c LEFT JOIN s ON s.code = c.state

@@ -27,7 +27,7 @@ SELECT p.ID AS Product_Identifier, p.post_title AS Name, p.guid AS Product_Page_
        lk.max_price AS Regular_Price, p.post_parent AS Post_Parent, p.post_type AS Product_Type,
        teacher.teacher_id AS Id, coalesce(tags.tags, '') AS Tags, false AS Did_Not_Run,
        strftime(p.post_date, '%Y-%m-%d') AS Post_Date, strftime(p.post_date, '%H:%M:%S') AS Time,
-       'wpdatabridge - ' || strftime(current_date, '%Y-%m-%d') AS Source,
+       'shop-sync - ' || strftime(current_date, '%Y-%m-%d') AS Source,
        CASE f.cat WHEN 23 THEN 'Classes' WHEN 192 THEN 'Clubhouse Only' WHEN 256 THEN 'Event'
                   WHEN 27 THEN 'Membership' WHEN 111 THEN 'Open Studios' WHEN 42 THEN 'Transportation'
                   WHEN 64 THEN 'Workshops' END AS Category,

@@ -24,7 +24,12 @@ from ..schemas import LOG_SCHEMA
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The log folder as a stream of rows with the declared log schema."""
+    """The log as a stream of rows with the declared log schema; ``folder`` may also be a single file.
+
+    Written as a pattern, the path matches a file as well as a folder of part files.
+    """
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    folder = f"{parent}/{{{name}}}"
     reader: DataStreamReader = spark.readStream.schema(LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
