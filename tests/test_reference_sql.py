@@ -74,6 +74,8 @@ JOBS = {
     "blank_nulls": jobs.blank_nulls,
     "csv_payload": jobs.csv_payload,
     "dates_to_text": jobs.dates_to_text,
+    "archive_log": jobs.archive_log,
+    "duplicate_members": jobs.duplicate_members,
 }
 
 

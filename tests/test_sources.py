@@ -42,3 +42,23 @@ def test_validate_sources_counts_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = {r.table_name: r for r in validate_sources(ShopTables(spark, root)).collect()}
     assert len(out) == 12 and out["posts"].row_count > 0 and out["posts"].repeated_keys == 0
+
+
+@pytest.mark.parametrize("later", ["term_id long, title string, slug string, term_group long",
+                                   "term_id string, name string, slug string, term_group long"])
+def test_a_later_file_with_another_schema_fails(spark, tmp_path, later):
+    path = str(tmp_path / "terms.parquet")
+    spark.createDataFrame([], "term_id long, name string, slug string, term_group long").write.parquet(path)
+    spark.createDataFrame([], later).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        ShopTables(spark, str(tmp_path)).table("terms")
+
+
+def test_field_differences(spark):
+    from tidesync.plans.drift import field_differences
+
+    want = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, "c", "y")], "k long, f string, g string")
+    held = spark.createDataFrame([(1, "a", ""), (2, "B", None), (4, "d", "z")], "k__c long, f__c string, g__c string")
+    got = {tuple(r) for r in field_differences(want, held, "k", ["f", "g"]).collect()}
+    assert got == {(2, "differs", "f", "B", "b"), (2, "differs", "g", None, "x"),
+                   (3, "missing_in_target", "k", None, "3"), (4, "missing_in_source", "k", "4", None)}

@@ -91,10 +91,10 @@ def test_stream_views_of_an_empty_log(spark, tmp_path):
     assert stream_daily_changes(spark, folder, str(tmp_path / "v2"), str(tmp_path / "c2")).count() == 0
 
 
-def test_rejected_records_are_requeued_and_stay_pending(spark, data_dir, tmp_path):
+def test_refused_records_are_kept_and_their_changes_stay_pending(spark, data_dir, tmp_path):
     import pandas as pd
 
-    from tidesync.plans.cycle import DrainStopped, sync_until_drained
+    from tidesync.plans.cycle import DrainStopped, refused_records, sync_until_drained
 
     # A made-up receiving service for the test: it rejects members whose id is divisible by 7.
     def receiver(chunk: pd.DataFrame) -> pd.DataFrame:
@@ -110,7 +110,15 @@ def test_rejected_records_are_requeued_and_stay_pending(spark, data_dir, tmp_pat
     members = {r.Member_ID for r in ctx.target("members").current().collect()}
     assert members and all(m % 7 for m in members)
     left = pending(ctx.log.rows()).where(F.col("table_name").isin(list(ROUTES))).collect()
-    assert left and all(r.table_name == "wc_customer_lookup" and r.id % 7 == 0 for r in left)
+    refused = {r.record_id for r in refused_records(ctx.log).where("object = 'member'").collect()}
+    assert refused and all(m % 7 == 0 for m in refused)
+    # Left are the changes of refused members and those of their memberships, as first logged.
+    posts, customers = ctx.tables.posts, ctx.tables.wc_customer_lookup
+    users = {r.user_id for r in customers.where("customer_id % 7 = 0 and user_id is not null").collect()}
+    theirs = {r.ID for r in posts.where("post_type = 'wc_user_membership'").collect() if r.post_author in users}
+    assert left and all(r.id in (refused if r.table_name == "wc_customer_lookup" else theirs) for r in left)
+    assert {r.table_name for r in left} <= {"wc_customer_lookup", "posts"}
+    assert ctx.log.appended().count() == 0
 
 
 def test_a_failing_handler_keeps_its_table_pending(spark, data_dir, tmp_path, monkeypatch):
@@ -119,7 +127,7 @@ def test_a_failing_handler_keeps_its_table_pending(spark, data_dir, tmp_path, mo
     def broken(ctx, keys):
         raise RuntimeError("order build failed for the test")
 
-    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken, "posts"))
+    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken))
     ctx = _ctx(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "work"))
     report = {(r.handler, r.status) for r in sync_cycle(ctx).collect()}
     assert ("orders", "failed") in report and ("members", "ok") in report
@@ -134,7 +142,7 @@ def test_a_job_raises_its_handlers_error(spark, data_dir, monkeypatch):
     def broken(ctx, keys):
         raise RuntimeError("order build failed for the test")
 
-    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken, "posts"))
+    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken))
     with pytest.raises(RuntimeError, match="order build failed for the test"):
         jobs.sync_orders(spark, os.path.join(data_dir, "sf0.001"))
 
@@ -146,3 +154,66 @@ def test_streams_read_a_log_of_many_files(spark, data_dir, tmp_path):
     spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / "trigger_table.parquet"))
     one = jobs.stream_daily_changes(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert one and sorted(one) == sorted(jobs.stream_daily_changes(spark, str(tmp_path)).collect())
+
+
+def test_changes_logged_after_an_enqueue_are_pending(spark, tmp_path):
+    from tidesync.schemas import LOG_SCHEMA
+
+    day = dt.date(2026, 12, 1)
+    logged = [(1, 10, day, "INSERT", "posts", False)]
+    log = ChangeLog(spark, spark.createDataFrame(logged, LOG_SCHEMA), str(tmp_path))
+    log.enqueue(spark.createDataFrame([(10,)], "id long"), "posts", "UPDATE", day)
+    top = log.raw().agg(F.max("trigger_id")).first()[0]
+    log.ack_through(["posts"], 1, top)
+    assert pending(log.rows()).count() == 0
+    # The database counts on from its own last number, below and at those of the enqueued row.
+    later = logged + [(n, 10 + n, day, "UPDATE", "posts", False) for n in (2, top)]
+    log = ChangeLog(spark, spark.createDataFrame(later, LOG_SCHEMA), str(tmp_path))
+    assert sorted(r.trigger_id for r in pending(log.rows()).collect()) == sorted([2, top])
+
+
+def test_a_later_stream_run_delivers_what_failed(spark, data_dir, batch_run, tmp_path):
+    from tidesync.plans.cycle import HANDLERS, Handler
+
+    def broken(ctx, keys):
+        raise RuntimeError("order build failed for the test")
+
+    root, work = os.path.join(data_dir, "sf0.001"), str(tmp_path / "work")
+    pending_tables = []
+    for handlers in (HANDLERS | {"orders": Handler("orders", broken)}, HANDLERS):
+        ctx = _ctx(spark, root, work)
+        ctx.handlers = handlers
+        stream_sync(ctx, ctx.tables.path("trigger_table"), str(tmp_path / "ck"))
+        left = pending(ctx.log.rows(), list(ROUTES)).select("table_name").distinct().collect()
+        pending_tables.append([r.table_name for r in left])
+    assert pending_tables == [["posts"], []]
+    assert _state(ctx) == _state(batch_run[1])
+
+
+@pytest.mark.parametrize("job", ["full_sync_order_items", "resync_items_of_changed_orders", "sync_order_items_from_meta"])
+def test_item_targets_hold_refunds(spark, data_dir, tmp_path, monkeypatch, job):
+    from tidesync import jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(jobs, "workspace", lambda *_: str(tmp_path))
+    returned = {r.Order_Item_ID for r in getattr(jobs, job)(spark, root).collect()}
+    folder = tmp_path if job.startswith("full") else tmp_path / "targets"
+    items = {r.Order_Item_ID: r for r in jobs._target(spark, str(folder), "order_items").current().collect()}
+    refunded = [r for r in jobs.full_refund_state(spark, root).collect() if r.Order_Item_ID in returned]
+    assert refunded
+    for r in refunded:
+        held = items[r.Order_Item_ID]
+        assert (held.Item_Quantity, held.Refund_Amount, held.Order_Item_Status) == (
+            r.Item_Quantity, r.Refund_Amount, "Refunded")
+
+
+def test_archiving_twice_moves_rows_once(spark, data_dir, tmp_path):
+    from tidesync import jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    whole = ShopTables(spark, root).trigger_table.count()
+    first = jobs.archive_log(spark, root, folder=str(tmp_path)).count()
+    archived = spark.read.parquet(str(tmp_path / "archive")).count()
+    assert 0 < archived == whole - first
+    assert jobs.archive_log(spark, root, folder=str(tmp_path)).count() == first
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == archived

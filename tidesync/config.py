@@ -84,14 +84,14 @@ ROUTES: dict[str, list[str]] = {
     "term_taxonomy": ["teachers"],
 }
 
-# Tables whose handlers must run in route order: refund patches are applied on top of
-# the item records, so they follow the item sync. Other handlers of a table run at once.
+# Tables whose handlers must run one after another in route order: refund patches are
+# applied on top of the item records, so they follow the item sync. Other handlers run at once.
 ORDERED_ROUTES = frozenset({"woocommerce_order_items", "woocommerce_order_itemmeta"})
 
 # Wider routing that also re-syncs items when their attributes change.
 ROUTES_WITH_ITEM_META: dict[str, list[str]] = {
     **ROUTES,
-    "woocommerce_order_itemmeta": ["order_items_from_meta"],
+    "woocommerce_order_itemmeta": ["order_items_from_meta", "refunds"],
 }
 
 SYNCED_ORDER_STATUSES = tuple(ORDER_STATUS_LABELS)

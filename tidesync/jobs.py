@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import config
@@ -21,14 +22,16 @@ from .functions.records import blank_nulls as render_blank, dates_to_text as ren
 from .operators import changes as ch
 from .operators import eav, taxonomy
 from .operators.iterate import checkpoint_dir, cut
+from .operators.joins import left_join_keyed
 from .plans import items as it
 from .plans.cycle import HANDLERS, SyncContext, rekey_membership_posts, sync_cycle as run_cycle
 from .plans.cycle import sync_until_drained as run_until_drained
+from .plans.drift import MISSING_IN_SOURCE, field_differences
 from .plans.members import build_members, state_name, plan_label, street_and_landmark, user_attributes
 from .plans.orders import ORDER_ATTRIBUTES, attach_member, build_orders, order_attributes, order_posts, order_status_label
-from .plans.products import build_products
-from .schemas import MEMBER_SCHEMA, ORDER_ITEM_SCHEMA, ORDER_SCHEMA, TARGETS
-from .sinks.changelog import ChangeLog
+from .plans.products import build_products, build_teachers
+from .schemas import LOG_SCHEMA, MEMBER_SCHEMA, ORDER_ITEM_SCHEMA, ORDER_SCHEMA, TARGETS
+from .sinks.changelog import ChangeLog, move_old_rows
 from .sinks.delivery import chunk_batches as cut_chunks, csv_lines, write_csv
 from .sinks.targets import KeyedTarget
 from .sources.shop import ShopTables, validate_sources as check_sources
@@ -198,7 +201,48 @@ def dangling_changes(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(t.term_taxonomy.select(F.lit("term_taxonomy").alias("table_name"),
                                                 F.col("term_id").alias("id"))))
     pend = ch.pending(t.trigger_table, list(config.ROUTES))
-    return pend.join(keys, ["table_name", "id"], "left_anti").select("trigger_id", "table_name", "id", "operation")
+    # Each key is looked up once, however often it was logged.
+    gone = pend.select("table_name", "id").distinct().join(keys, ["table_name", "id"], "left_anti")
+    return pend.join(gone, ["table_name", "id"], "left_semi").select("trigger_id", "table_name", "id", "operation")
+
+
+def archive_log(spark: SparkSession, root: str, cutoff: _dt.date = _dt.date(2026, 1, 1),
+                folder: str | None = None) -> DataFrame:
+    """Move processed log rows dated before ``cutoff`` into an archive; returns the log that remains.
+
+    ``folder`` keeps the shortened log and the archive between runs.
+    """
+    folder = folder or workspace(spark, "archive_log")
+    log = KeyedTarget(spark, f"{folder}/log", LOG_SCHEMA, "trigger_id", initial=ShopTables(spark, root).trigger_table)
+    return move_old_rows(log, f"{folder}/archive", cutoff)
+
+
+def requeue_keys(spark: SparkSession, root: str, ids: DataFrame, table_name: str = "wc_customer_lookup",
+                 run_date: _dt.date | None = None, log_dir: str | None = None) -> DataFrame:
+    """Enqueue one UPDATE for each distinct id of ``ids`` (column ``id``); returns the new log rows."""
+    log = ChangeLog(spark, ShopTables(spark, root).trigger_table, log_dir or f"{workspace(spark, 'requeue_keys')}/log")
+    return log.enqueue(ids.select("id").distinct(), table_name, "UPDATE", run_date or SyncSettings().run_date)
+
+
+def requeue_manifest(spark: SparkSession, root: str, manifest: DataFrame, run_date: _dt.date | None = None,
+                     log_dir: str | None = None) -> DataFrame:
+    """Enqueue the orders and order items of a manifest (ID, order_item_id); returns the new log rows."""
+    log = ChangeLog(spark, ShopTables(spark, root).trigger_table,
+                    log_dir or f"{workspace(spark, 'requeue_manifest')}/log")
+    return log.enqueue_manifest(manifest, run_date or SyncSettings().run_date)
+
+
+def requeue_drift(spark: SparkSession, root: str, run_date: _dt.date | None = None,
+                  log_dir: str | None = None) -> DataFrame:
+    """Enqueue every member, order and order item whose CRM record is missing or stale."""
+    drifted = [(member_target_diff(spark, root), "Member_ID", "wc_customer_lookup"),
+               (order_target_diff(spark, root), "Order_Number", "posts"),
+               (reconcile_order_items(spark, root), "Order_Item_ID", "woocommerce_order_items")]
+    keys = [found.where(F.col("issue") != MISSING_IN_SOURCE)
+            .select(F.col(key).alias("id"), F.lit(table).alias("table_name")).distinct() for found, key, table in drifted]
+    log = ChangeLog(spark, ShopTables(spark, root).trigger_table, log_dir or f"{workspace(spark, 'requeue_drift')}/log")
+    return log.enqueue(keys[0].unionByName(keys[1]).unionByName(keys[2]), F.col("table_name"), "UPDATE",
+                       run_date or SyncSettings().run_date)
 
 
 def change_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -324,17 +368,58 @@ def _products_all(t: ShopTables, settings: SyncSettings) -> DataFrame:
                           settings)
 
 
+def _target(spark: SparkSession, targets_dir: str, name: str) -> KeyedTarget:
+    schema, key = TARGETS[name]
+    return KeyedTarget(spark, f"{targets_dir.rstrip('/')}/{name}", schema, key)
+
+
 def _seed(spark: SparkSession, name: str, target: str, records: DataFrame,
           targets_dir: str | None = None) -> DataFrame:
     """Publish ``records`` as a new snapshot of ``target`` and return it as written.
 
     Target columns the records do not carry (the item target's refund amount) are NULL.
     """
-    schema, key = TARGETS[target]
-    folder = f"{(targets_dir or workspace(spark, name)).rstrip('/')}/{target}"
+    schema, _ = TARGETS[target]
     full = records.select(*[F.col(f.name) if f.name in records.columns
                             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return KeyedTarget(spark, folder, schema, key).seed(full).select(*records.columns)
+    return _target(spark, targets_dir or workspace(spark, name), target).seed(full).select(*records.columns)
+
+
+def rebuild_targets(spark: SparkSession, root: str, settings: SyncSettings | None = None,
+                    targets_dir: str | None = None) -> DataFrame:
+    """Fill all five targets from the whole source; returns their sizes and broken references.
+
+    (object, records, broken_links): how many records of a target name a member, order, teacher or
+    parent product that the rebuilt targets lack. Such records are kept.
+    """
+    t, settings = ShopTables(spark, root), settings or SyncSettings()
+    folder = targets_dir or workspace(spark, "rebuild_targets")
+    full_sync_members(spark, root, settings, folder)
+    full_sync_orders(spark, root, folder)
+    full_sync_order_items(spark, root, settings, folder)
+    full_sync_products(spark, root, settings, folder)
+    _seed(spark, "rebuild_targets", "teachers", build_teachers(t.term_taxonomy, t.terms, settings), folder)
+    now = {name: _target(spark, folder, name).current() for name in TARGETS}
+
+    def linked(records: DataFrame, column: str, target: str, link: Column) -> DataFrame:
+        """Add whether the reference ``link`` is broken; rows without one stay out of the join."""
+        there = now[target].select(F.col(TARGETS[target][1]).alias("__link"), F.lit(True).alias("__there"))
+        joined = left_join_keyed(records.withColumn("__link", link), there, "__link")
+        return joined.withColumn(column, F.col("__link").isNotNull() & F.col("__there").isNull()).drop("__link", "__there")
+    none = F.lit(False)
+    products = linked(now["products"].select("Id", "Post_Parent"), "no_teacher", "teachers", F.col("Id"))
+    products = linked(products, "no_parent", "products", F.nullif(F.col("Post_Parent"), F.lit(0)))
+    checked = {
+        "member": now["members"].select(none.alias("broken")),
+        "order": linked(now["orders"].select("Member_ID"), "broken", "members", F.col("Member_ID")),
+        "product": products.withColumn("broken", F.col("no_teacher") | F.col("no_parent")),
+        "teacher": now["teachers"].select(none.alias("broken")),
+        "order_item": linked(now["order_items"].select("Parent_Order_Number"), "broken", "orders",
+                             F.col("Parent_Order_Number")),
+    }
+    return reduce(DataFrame.unionByName, [
+        records.agg(F.lit(name).alias("object"), F.count(F.lit(1)).alias("records"),
+                    F.count_if("broken").alias("broken_links")) for name, records in checked.items()])
 
 
 def full_sync_members(spark: SparkSession, root: str, settings: SyncSettings | None = None,
@@ -351,9 +436,16 @@ def full_sync_orders(spark: SparkSession, root: str, targets_dir: str | None = N
 
 def full_sync_order_items(spark: SparkSession, root: str, settings: SyncSettings | None = None,
                           targets_dir: str | None = None) -> DataFrame:
-    """Sale-line record of every line item, published as a new item snapshot."""
-    records = _items_all(ShopTables(spark, root), settings or SyncSettings())
-    return _seed(spark, "full_sync_order_items", "order_items", records, targets_dir)
+    """Sale-line record of every line item, published as a new item snapshot with its refunds applied.
+
+    Returns the records as they were before the refunds.
+    """
+    t = ShopTables(spark, root)
+    targets_dir = targets_dir or workspace(spark, "full_sync_order_items")
+    records = _seed(spark, "full_sync_order_items", "order_items", _items_all(t, settings or SyncSettings()), targets_dir)
+    _target(spark, targets_dir, "order_items").upsert(
+        it.build_refund_patches(t.woocommerce_order_items, t.woocommerce_order_itemmeta))
+    return records
 
 
 def full_sync_products(spark: SparkSession, root: str, settings: SyncSettings | None = None,
@@ -478,6 +570,28 @@ def reconcile_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 # -- data quality ---------------------------------------------------------------------
 
+def member_target_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Members the CRM's export lacks or should not have, and every field in which it differs from the source."""
+    t = ShopTables(spark, root)
+    fields = [c for c in MEMBER_SCHEMA.fieldNames() if c not in ("Member_ID", "Source")]
+    return field_differences(_members_all(t, SyncSettings()), t.crm_members, "Member_ID", fields)
+
+
+def order_target_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Orders the CRM's export lacks or should not have, and every field in which it differs from the source."""
+    t = ShopTables(spark, root)
+    fields = [c for c in ORDER_SCHEMA.fieldNames() if c != "Order_Number"]
+    return field_differences(_orders_all(t), t.crm_orders, "Order_Number", fields)
+
+
+def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses of several customer rows, who are likely one person with several member records."""
+    customers = ShopTables(spark, root).wc_customer_lookup.select(F.lower(F.trim("email")).alias("email"), "customer_id")
+    return (customers.where(F.col("email") != "").groupBy("email")
+            .agg(F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
+            .where(F.size("customer_ids") > 1))
+
+
 def quarantine_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders the sync drops (status) or cannot load (total); written to their own table."""
     t = ShopTables(spark, root)
@@ -582,6 +696,13 @@ def sync_teachers(spark: SparkSession, root: str, settings: SyncSettings | None
     return _sync_table(spark, root, "term_taxonomy", "teachers", "sync_teachers", settings)
 
 
+def _upsert_items(ctx: SyncContext, records: DataFrame, ids: DataFrame) -> None:
+    """Upsert item records, then the refunds of the same lines, which the records do not know of."""
+    t, target = ctx.tables, ctx.target("order_items")
+    target.upsert(records)
+    target.upsert(it.build_refund_patches(t.woocommerce_order_items, t.woocommerce_order_itemmeta, ids))
+
+
 def sync_order_items_from_meta(spark: SparkSession, root: str) -> DataFrame:
     """Item records for pending item and item-attribute changes (routes item meta too)."""
     t = ShopTables(spark, root)
@@ -591,7 +712,7 @@ def sync_order_items_from_meta(spark: SparkSession, root: str) -> DataFrame:
     ids = pend.select("id").distinct()
     records = it.build_order_items(t.woocommerce_order_items, t.woocommerce_order_itemmeta, t.posts, settings, ids)
     records = cut(records)
-    ctx.target("order_items").upsert(records)
+    _upsert_items(ctx, records, ids)
     hwm = pend.agg(F.max("trigger_id")).first()[0]
     if hwm is not None:
         # Acknowledge only the attribute rows; item rows keep their own route (items, refunds).
@@ -610,8 +731,7 @@ def resync_items_of_changed_orders(spark: SparkSession, root: str, settings: Syn
     records = it.build_order_items(t.woocommerce_order_items, t.woocommerce_order_itemmeta, t.posts, settings,
                                    item_ids)
     records = cut(records)
-    ctx = context(spark, root, "resync_items_of_changed_orders", settings)
-    ctx.target("order_items").upsert(records)
+    _upsert_items(context(spark, root, "resync_items_of_changed_orders", settings), records, item_ids)
     return records
 
 

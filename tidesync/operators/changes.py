@@ -29,9 +29,11 @@ def pending(log: DataFrame, table_name: str | list[str] | None = None) -> DataFr
     return out.where(F.col("table_name").isin(names))
 
 
-def compact(changes: DataFrame) -> DataFrame:
+def compact(changes: DataFrame, *more: Column) -> DataFrame:
     """One row per (table_name, id): greatest sequence, greatest date, INSERT if any was.
 
+    ``more`` are further aggregates to compute in the same pass.
+
     The group-by runs as a partial aggregate before the shuffle, so a key logged millions
     of times is reduced on the map side and never lands whole in one task.
     """
@@ -40,6 +42,7 @@ def compact(changes: DataFrame) -> DataFrame:
         F.max("created_at").alias("created_at"),
         F.when(F.max(F.col("operation") == "INSERT"), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("operation"),
         F.count(F.lit(1)).alias("n_changes"),
+        *more,
     )
 
 

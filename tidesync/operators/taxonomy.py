@@ -103,6 +103,11 @@ def product_root(posts: DataFrame, post_types: tuple[str, ...]) -> DataFrame:
     ids = posts.select("ID")
     links = (posts.where(F.col("post_parent") != 0).select("ID", "post_parent")
              .join(ids.withColumnRenamed("ID", "post_parent"), "post_parent", "left_semi"))
+    # Other posts matter only where some chain passes through them: a plan's memberships, an
+    # order's refunds and the like, however many, stay out of the walk.
+    inner = links.select(F.col("post_parent").alias("ID")).distinct()
+    of_type = posts.where(F.col("post_type").isin(list(post_types))).select("ID")
+    links = links.join(inner.unionByName(of_type).distinct(), "ID", "left_semi")
     # State per linked post: where its walk stands after `dist` links, and whether the
     # post it stands on has no further link.
     state = links.select("ID", F.col("post_parent").alias("at"), F.lit(1).alias("dist"))

@@ -38,7 +38,7 @@ def member_since_patch(spark: SparkSession, customers: DataFrame, posts: DataFra
     pairs = None if names is None else name_pairs(spark, names)
     selected = match_names(customers, pairs).where(F.col("user_id").isNotNull())
     users = selected.select(F.col("user_id").alias("post_author"))
-    own_posts = posts.join(users, "post_author", "left_semi")
+    own_posts = posts.where(F.col("post_type") == MEMBERSHIP_POST_TYPE).join(users, "post_author", "left_semi")
     own_meta = postmeta.join(own_posts.select(F.col("ID").alias("post_id")), "post_id", "left_semi")
     since = earliest_per_key(own_posts, own_meta, MEMBERSHIP_POST_TYPE, "_start_date", out="Member_Since")
     return (selected.join(since.withColumnRenamed("post_author", "user_id"), "user_id", "inner")

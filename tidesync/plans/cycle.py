@@ -1,11 +1,11 @@
 """One sync cycle: pending changes -> compacted keys -> entity handlers -> targets -> acks.
 
-A cycle reads the pending log once, freezes the greatest sequence it read (``hwm``),
-compacts the rows to one per key and checkpoints that (much smaller) key set, which
-every handler then reuses. Each routed table is acknowledged up to ``hwm`` only after
-all of its handlers succeeded; a failing handler leaves its table pending and does not
-stop the others. Rows that arrive during the run have a greater sequence and stay
-pending.
+A cycle reads the pending log once, compacts the rows to one per key and checkpoints that
+(much smaller) key set, which also holds the greatest sequence read and which every
+handler then reuses. Each routed table is acknowledged up to that sequence only after all
+of its handlers succeeded; a failing handler leaves its table pending and does not stop
+the others. Rows that arrive during the run have a greater sequence and stay pending, as
+do the rows that led to a record the receiving service refused.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import MEMBERSHIP_POST_TYPE, ORDERED_ROUTES, SyncSettings
+from ..functions.columns import map_codes
 from ..operators.changes import compact, pending
 from ..operators.iterate import cut
-from ..schemas import TARGETS
+from ..schemas import OBJECT_NAMES, TARGETS
 from ..sinks.changelog import ChangeLog
 from ..sinks.delivery import Sender, deliver
 from ..sinks.targets import KeyedTarget
 from ..sources.shop import ShopTables
-from .items import build_order_items, build_refund_patches
+from .items import build_order_items, build_refund_patches, refund_links
 from .members import build_members
 from .orders import build_orders
 from .products import build_products, build_teachers
@@ -41,7 +42,8 @@ class SyncContext:
 
     ``targets_dir`` holds one keyed snapshot target per entity. With a ``receiver``
     (a chunk sender, see ``sinks.delivery.deliver``) records are first delivered and only
-    accepted ones reach the target; rejected keys are enqueued again for a later cycle.
+    accepted ones reach the target; refused ones are kept with their reason in the log's
+    reject table, and the log rows that led to them stay pending for a later cycle.
     """
 
     spark: SparkSession
@@ -51,6 +53,7 @@ class SyncContext:
     settings: SyncSettings = field(default_factory=SyncSettings)
     receiver: Sender | None = None
     delivery_parallelism: int | None = None
+    handlers: dict[str, Handler] = field(default_factory=lambda: HANDLERS, repr=False)
     _targets: dict[str, KeyedTarget] = field(default_factory=dict, repr=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
@@ -125,25 +128,46 @@ def _teachers(ctx: SyncContext, keys: DataFrame) -> DataFrame:
     return build_teachers(t.term_taxonomy, t.terms, ctx.settings, _ids(keys))
 
 
+def _own_keys(ctx: SyncContext, refused: DataFrame) -> DataFrame:
+    return refused
+
+
+def _membership_posts(ctx: SyncContext, refused: DataFrame) -> DataFrame:
+    """Member ids -> the membership posts of those members."""
+    t = ctx.tables
+    users = (t.wc_customer_lookup.join(refused.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+             .where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("post_author")))
+    return (t.posts.where(F.col("post_type") == MEMBERSHIP_POST_TYPE).join(users, "post_author", "left_semi")
+            .select(F.col("ID").alias("id")))
+
+
+def _refunded_and_refunds(ctx: SyncContext, refused: DataFrame) -> DataFrame:
+    """Refunded lines -> themselves and the refund lines that point to them."""
+    links = refund_links(ctx.tables.woocommerce_order_items, ctx.tables.woocommerce_order_itemmeta)
+    return refused.unionByName(
+        links.join(refused.select(F.col("id").alias("refunded_item_id")), "refunded_item_id", "left_semi")
+        .select(F.col("order_item_id").alias("id")))
+
+
 @dataclass(frozen=True)
 class Handler:
-    """An entity handler: its target, its record builder and the table rejected keys go back to."""
+    """An entity handler: its target, its record builder, and which changed keys lead to given records."""
 
     target: str
     build: Builder
-    requeue_table: str
+    causes: Builder = _own_keys
 
 
 HANDLERS: dict[str, Handler] = {
-    "members": Handler("members", _members, "wc_customer_lookup"),
-    "members_from_posts": Handler("members", _members_from_posts, "wc_customer_lookup"),
-    "orders": Handler("orders", _orders, "posts"),
-    "new_products": Handler("products", _new_products, "posts"),
-    "updated_products": Handler("products", _updated_products, "posts"),
-    "order_items": Handler("order_items", _order_items, "woocommerce_order_items"),
-    "order_items_from_meta": Handler("order_items", _order_items, "woocommerce_order_items"),
-    "refunds": Handler("order_items", _refunds, "woocommerce_order_items"),
-    "teachers": Handler("teachers", _teachers, "term_taxonomy"),
+    "members": Handler("members", _members),
+    "members_from_posts": Handler("members", _members_from_posts, _membership_posts),
+    "orders": Handler("orders", _orders),
+    "new_products": Handler("products", _new_products),
+    "updated_products": Handler("products", _updated_products),
+    "order_items": Handler("order_items", _order_items),
+    "order_items_from_meta": Handler("order_items", _order_items),
+    "refunds": Handler("order_items", _refunds, _refunded_and_refunds),
+    "teachers": Handler("teachers", _teachers),
 }
 
 REPORT_SCHEMA = T.StructType([
@@ -154,24 +178,26 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFrame, int, int]:
+def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFrame, int, int, DataFrame | None]:
     """Build, deliver (if a receiver is set) and upsert one handler's records.
 
-    Returns (records sent to the target, their count, rejected count). Records are
+    Returns (records sent to the target, their count, refused count, changed keys that led
+    to refused records as (table_name, id), None if there are none). Records are
     persisted once, so the upsert and the counts do not rebuild them (a lost executor
     recomputes its part from lineage).
     """
-    h = HANDLERS[name]
+    h = ctx.handlers[name]
     target = ctx.target(h.target)
     records = h.build(ctx, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = 0
+    rejected, held = 0, None
     if ctx.receiver is not None:
         results = cut(deliver(records, ctx.receiver, target.key, ctx.settings.chunk_size,
                               ctx.delivery_parallelism))
-        bad = results.where(F.col("status") != "accepted").select(F.col(target.key).alias("id"))
-        rejected = bad.count()
+        refused = results.where(F.col("status") != "accepted").select(F.col(target.key).alias("id"), "error")
+        rejected = refused.count()
         if rejected:
-            ctx.log.enqueue(bad, h.requeue_table, "UPDATE", ctx.settings.run_date)
+            ctx.log.add_rejects(refused, h.target, ctx.settings.run_date)
+            held = cut(keys.select("table_name", "id").join(h.causes(ctx, refused.select("id")), "id", "left_semi"))
         built = records
         records = built.join(results.where(F.col("status") == "accepted").select(target.key),
                              target.key, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
@@ -180,52 +206,53 @@ def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFra
     n = records.count()
     if n:
         target.upsert(records)
-    return records, n, rejected
+    return records, n, rejected, held
 
 
 def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
-               outputs: dict[str, DataFrame] | None = None) -> tuple[list[tuple], list[str]]:
-    """Run the handlers of every routed table; returns (report rows, fully synced tables).
-
-    Handlers are independent except within ``ORDERED_ROUTES`` (refunds after items), so
-    they run concurrently from a thread pool: the many small jobs of an incremental run
-    overlap instead of queueing. A failing handler does not stop the others, but its
-    table is not reported as synced.
+               outputs: dict[str, DataFrame] | None = None) -> tuple[list[tuple], list[str], list[DataFrame]]:
+    """Run the handlers of every routed table; returns (report rows, fully synced tables,
+    sets of (table_name, id) whose records were refused).
+
+    Handlers are independent except those of ``ORDERED_ROUTES``, which write the item target
+    in one chain (refunds after items). The others run concurrently from a thread pool: the
+    many small jobs of an incremental run overlap instead of queueing. A failing handler
+    does not stop the others, but its table is not reported as synced.
     """
-    def chain(table: str, handlers: list[str]) -> tuple[list[tuple], bool]:
-        table_keys = keys.where(F.col("table_name") == table)
-        if table_keys.isEmpty():
-            return [], True
-        rows, ok = [], True
-        for name in handlers:
+    changed = {row[0] for row in keys.select("table_name").distinct().collect()}
+    held: list[DataFrame] = []
+
+    def chain(steps: list[tuple[str, str]]) -> list[tuple]:
+        rows = []
+        for table, name in steps:
             try:
-                records, n, rejected = apply_handler(ctx, name, table_keys)
+                records, n, rejected, refused = apply_handler(ctx, name, keys.where(F.col("table_name") == table))
                 if outputs is not None:
                     outputs[name] = records
                 else:
                     records.unpersist()
-                rows.append((table, name, HANDLERS[name].target, n, rejected, "ok", None))
+                if refused is not None:
+                    held.append(refused)
+                rows.append((table, name, ctx.handlers[name].target, n, rejected, "ok", None))
             except Exception as exc:
-                ok = False
-                rows.append((table, name, HANDLERS[name].target, None, None, "failed",
+                rows.append((table, name, ctx.handlers[name].target, None, None, "failed",
                              "".join(traceback.format_exception_only(exc)).strip()))
-        return rows, ok
-
-    tasks = [(table, [name]) for table, handlers in routes.items() if table not in ORDERED_ROUTES
-             for name in handlers]
-    tasks += [(table, handlers) for table, handlers in routes.items() if table in ORDERED_ROUTES]
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = [(table, pool.submit(chain, table, handlers)) for table, handlers in tasks]
-    report: list[tuple] = []
-    status: dict[str, bool] = {}
-    for table, future in futures:
-        rows, ok = future.result()
-        report += rows
-        if rows:
-            status[table] = status.get(table, True) and ok
-        elif not ok:
-            status[table] = False
-    return report, [t for t in routes if status.get(t)]
+        return rows
+
+    steps = [(table, name) for table, handlers in routes.items() if table in changed for name in handlers]
+    chains = [[step] for step in steps if step[0] not in ORDERED_ROUTES]
+    chains.append([step for step in steps if step[0] in ORDERED_ROUTES])
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        report = [row for rows in pool.map(chain, chains) for row in rows]
+    failed = {row[0] for row in report if row[5] == "failed"}
+    return report, [t for t in routes if t in changed and t not in failed], held
+
+
+def without_held(rows: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Log rows but those whose key led to a refused record."""
+    for keys in held:
+        rows = rows.join(keys, ["table_name", "id"], "left_anti")
+    return rows
 
 
 def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
@@ -236,13 +263,15 @@ def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
     ``outputs``, when given, receives each handler's records as sent to its target.
     """
     routes = {t: h for t, h in ctx.settings.routes.items() if tables is None or t in tables}
-    pend = pending(ctx.log.rows())
-    hwm = pend.agg(F.max("trigger_id")).first()[0]
-    if hwm is None:
-        return ctx.spark.createDataFrame([], REPORT_SCHEMA)
-    keys = cut(compact(pend.where(F.col("trigger_id") <= hwm)))
-    report, acked = run_routes(ctx, keys, routes, outputs)
-    ctx.log.ack_through(acked, hwm)
+    pend = pending(ctx.log.tracked())
+    keys = cut(compact(pend, *(F.max(F.when(F.col("enqueued") == own, F.col("trigger_id"))).alias(name)
+                               for name, own in (("last_logged", False), ("last_enqueued", True)))))
+    marks = keys.agg(F.max("last_logged"), F.max("last_enqueued")).first()
+    report, done, held = run_routes(ctx, keys, routes, outputs)
+    partly = {row[0] for row in report if row[4]}
+    ctx.log.ack_through([t for t in done if t not in partly], *marks)
+    if partly & set(done):
+        ctx.log.ack_rows(without_held(pend.where(F.col("table_name").isin(list(partly & set(done)))), held), "cycle")
     others = (keys.where(~F.col("table_name").isin(list(ctx.settings.routes)))
               .groupBy("table_name").agg(F.sum("n_changes").alias("records")).collect())
     for row in others:
@@ -250,9 +279,15 @@ def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
     return ctx.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def routed_pending(ctx: SyncContext) -> bool:
-    """Whether any routed table still has pending log rows."""
-    return not pending(ctx.log.rows(), list(ctx.settings.routes)).isEmpty()
+def routed_pending(ctx: SyncContext) -> int:
+    """How many log rows of routed tables are pending."""
+    return pending(ctx.log.rows(), list(ctx.settings.routes)).count()
+
+
+def refused_records(log: ChangeLog) -> DataFrame:
+    """(object, record_id, error): every record a receiving service refused, once."""
+    return (log.rejects().groupBy(map_codes(F.col("target"), OBJECT_NAMES).alias("object"), "record_id")
+            .agg(F.max("error").alias("error")))
 
 
 class DrainStopped(RuntimeError):
@@ -260,18 +295,18 @@ class DrainStopped(RuntimeError):
 
 
 def sync_until_drained(ctx: SyncContext) -> DataFrame:
-    """Repeat cycles until no routed change is pending (re-enqueued rejects included).
+    """Repeat cycles until no routed change is pending.
 
-    Returns the log's (trigger_id, is_processed) after the last cycle. When a cycle handles
-    nothing, the next would end the same way: what is still pending is raised as an error.
+    Returns the log's (trigger_id, is_processed) after the last cycle. When a cycle leaves as
+    much pending as it found, the next would end the same way: what is left is raised as an error.
     """
-    while routed_pending(ctx):
+    left = routed_pending(ctx)
+    while left:
         report = sync_cycle(ctx)
-        if report.where("status = 'failed' or rejected > 0").isEmpty():
-            continue
-        if report.where("status = 'ok' and records > 0").isEmpty():
-            left = pending(ctx.log.rows(), list(ctx.settings.routes)).groupBy("table_name").count().collect()
+        before, left = left, routed_pending(ctx)
+        if left >= before:
+            tables = pending(ctx.log.rows(), list(ctx.settings.routes)).groupBy("table_name").count().collect()
             errors = {row["error"] for row in report.where("error is not null").select("error").collect()}
-            raise DrainStopped("still pending: " + ", ".join(f"{r['table_name']} {r['count']}" for r in left)
+            raise DrainStopped("still pending: " + ", ".join(f"{r['table_name']} {r['count']}" for r in tables)
                                + "".join(f"; {e}" for e in sorted(errors)))
     return ctx.log.rows().select("trigger_id", "is_processed")

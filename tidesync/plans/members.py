@@ -72,6 +72,9 @@ def build_members(customers: DataFrame, usermeta: DataFrame, posts: DataFrame, p
     if ids is not None:
         users = c.where(F.col("user_id").isNotNull()).select("user_id")
         usermeta = usermeta.join(users, "user_id", "left_semi")
+        # Only memberships and active posts matter; the shop's admin wrote most of the others.
+        posts = posts.where((F.col("post_type") == MEMBERSHIP_POST_TYPE)
+                            | (F.col("post_status") == ACTIVE_MEMBERSHIP_STATUS))
         posts = posts.join(users.withColumnRenamed("user_id", "post_author"), "post_author", "left_semi")
         postmeta = postmeta.join(posts.select(F.col("ID").alias("post_id")), "post_id", "left_semi")
 

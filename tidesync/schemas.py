@@ -46,6 +46,19 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("LastModifiedDate", TS)),
 }
 
+# What the CRM holds, as exported: members and orders under the target's own column names.
+EXPORT_SCHEMAS: dict[str, T.StructType] = {
+    "crm_members": _struct(
+        ("Member_ID__c", L), ("First_Name__c", S), ("Last_Name__c", S), ("Email__c", S), ("City__c", S),
+        ("Zipcode__c", S), ("State__c", S), ("Primary_Phone__c", S), ("Street__c", S), ("Landmark__c", S),
+        ("Plan__c", S), ("Membership_Expiration__c", S), ("Member_Since__c", S), ("Member_Status__c", S),
+        ("LastModifiedDate", TS)),
+    "crm_orders": _struct(
+        ("Order_Number__c", L), ("Member_ID__c", L), ("Order_Date__c", S), ("Completed_Date__c", S),
+        ("Order_Status__c", S), ("Customer_Note__c", S), ("Transaction_ID__c", S), ("Source__c", S),
+        ("Payment_Method__c", S), ("Order_Total_Value__c", MONEY), ("LastModifiedDate", TS)),
+}
+
 # Key columns checked for NULLs and repeats; the relationship bridge is keyed by its pair.
 SOURCE_KEYS: dict[str, list[str]] = {
     name: [schema.fields[0].name] for name, schema in SOURCE_SCHEMAS.items()
@@ -91,3 +104,7 @@ TARGETS: dict[str, tuple[T.StructType, str]] = {
     "products": (PRODUCT_SCHEMA, "Product_Identifier"),
     "teachers": (TEACHER_SCHEMA, "Id"),
 }
+
+# Target name -> what one of its records is.
+OBJECT_NAMES = {"members": "member", "orders": "order", "order_items": "order_item", "products": "product",
+                "teachers": "teacher"}

@@ -1,19 +1,22 @@
 """The change log as a read-only base table plus append-only additions and acknowledgements.
 
-The base log (filled by the shop database) is never rewritten. Three append-only tables
-under a state folder record what the sync adds:
+The base log (filled by the shop database) is never rewritten. Append-only tables under a
+state folder record what the sync adds:
 
 * ``appended/``: log rows enqueued by capture, re-enqueue and reject handling,
   partitioned by ``table_name`` so pending reads prune by table;
-* ``acks/``: ``(table_name, hwm)`` marks: every row of that table with
+* ``acks/``: ``(table_name, hwm, enqueued)`` marks: every row of that table with
   ``trigger_id <= hwm`` is processed (written by batch cycles);
-* ``acked_ids/``: ``(table_name, trigger_id)`` of rows acknowledged one by one (written
-  by streaming micro-batches, whose rows need not form a sequence range). Every write
-  goes to a new folder; a replayed batch writes the same ids again, which are read as
-  a set, so acknowledging twice changes nothing.
-
-``rows()`` resolves ``is_processed`` from all three; acknowledging only up to the
-sequence that was read means later arrivals stay pending.
+* ``acked_ids/``: ``(table_name, trigger_id, enqueued)`` of rows acknowledged one by one
+  (written by streaming micro-batches, and where refused records keep some rows pending).
+  Every write goes to a new folder; a replayed batch writes the same ids again, which are
+  read as a set, so acknowledging twice changes nothing;
+* ``rejects/``: records a receiving service refused, with its reason.
+
+The database goes on counting where it stood, so its later rows may get numbers that
+enqueued rows already have. Acknowledgements therefore name which of the two they mean
+(``enqueued``), and acknowledging only up to the sequence that was read means later
+arrivals stay pending.
 """
 
 from __future__ import annotations
@@ -22,17 +25,22 @@ import datetime as _dt
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ..operators.changes import as_log, log_rows
 from ..schemas import LOG_SCHEMA
+from .targets import KeyedTarget
 
-ACK_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("hwm", T.LongType())])
+ACK_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("hwm", T.LongType()),
+                           T.StructField("enqueued", T.BooleanType())])
 ACKED_ID_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
-                                T.StructField("trigger_id", T.LongType())])
+                                T.StructField("trigger_id", T.LongType()),
+                                T.StructField("enqueued", T.BooleanType())])
+REJECT_SCHEMA = T.StructType([T.StructField("target", T.StringType()), T.StructField("record_id", T.LongType()),
+                              T.StructField("error", T.StringType()), T.StructField("rejected_on", T.DateType())])
 
 
 class ChangeLog:
@@ -60,23 +68,29 @@ class ChangeLog:
 
     def rows(self) -> DataFrame:
         """The log with ``is_processed`` after every recorded acknowledgement."""
-        return self.resolve(self.raw())
+        return self.tracked().select(*LOG_SCHEMA.fieldNames())
+
+    def tracked(self) -> DataFrame:
+        """``rows()`` with a column ``enqueued``: false for the database's rows, true for this sync's own."""
+        return self.resolve(as_log(self.base), False).unionByName(self.resolve(self.appended(), True))
 
-    def resolve(self, log: DataFrame) -> DataFrame:
-        """``log`` rows with ``is_processed`` after every recorded acknowledgement."""
+    def resolve(self, log: DataFrame, enqueued: bool = False) -> DataFrame:
+        """``log`` rows, all of the database or all enqueued, with ``is_processed`` after every acknowledgement."""
+        same = F.coalesce("enqueued", F.lit(False)) == F.lit(enqueued)
         # One row per acknowledged table (marks are only written for routed tables), so the
         # broadcast is bounded; a shuffle join on table_name would put a whole table's log
         # rows into one partition.
-        marks = F.broadcast(self._read("acks", ACK_SCHEMA).groupBy("table_name").agg(F.max("hwm").alias("__hwm")))
-        ids = self._read("acked_ids", ACKED_ID_SCHEMA).select(
+        marks = F.broadcast(self._read("acks", ACK_SCHEMA).where(same).groupBy("table_name")
+                            .agg(F.max("hwm").alias("__hwm")))
+        ids = self._read("acked_ids", ACKED_ID_SCHEMA).where(same).select(
             "table_name", "trigger_id", F.lit(True).alias("__acked")).distinct()
         log = log.join(marks, "table_name", "left").join(ids, ["table_name", "trigger_id"], "left")
         processed = (F.col("is_processed") | F.coalesce(F.col("trigger_id") <= F.col("__hwm"), F.lit(False))
                      | F.coalesce(F.col("__acked"), F.lit(False)))
-        return log.withColumn("is_processed", processed).select(*LOG_SCHEMA.fieldNames())
+        return log.withColumn("is_processed", processed).select(*LOG_SCHEMA.fieldNames(), F.lit(enqueued).alias("enqueued"))
 
     # -- writes -------------------------------------------------------------------------
-    def enqueue(self, keys: DataFrame, table_name: str, operation: str, run_date: _dt.date) -> DataFrame:
+    def enqueue(self, keys: DataFrame, table_name: str | Column, operation: str, run_date: _dt.date) -> DataFrame:
         """Append one pending row per row of ``keys`` (column ``id``); return the new rows.
 
         New trigger ids are distinct and above every id already in the log.
@@ -91,10 +105,7 @@ class ChangeLog:
         orders = manifest.select(F.col("ID").alias("id"), F.lit("posts").alias("table_name")).distinct()
         item_rows = manifest.select(F.col("order_item_id").alias("id"),
                                     F.lit("woocommerce_order_items").alias("table_name"))
-        keys = orders.unionByName(item_rows)
-        with self._lock:
-            base_id = F.lit(self.raw().agg(F.max("trigger_id")).first()[0] or 0).cast("bigint")
-            return self.append(log_rows(keys, F.col("table_name"), "INSERT", run_date, base_id))
+        return self.enqueue(orders.unionByName(item_rows), F.col("table_name"), "INSERT", run_date)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append prepared log rows (written once into a new folder, then read back)."""
@@ -102,14 +113,46 @@ class ChangeLog:
         as_log(rows).write.mode("errorifexists").partitionBy("table_name").parquet(folder)
         return as_log(self.spark.read.schema(LOG_SCHEMA).parquet(folder))
 
-    def ack_through(self, tables: list[str], hwm: int) -> None:
-        """Mark every row of ``tables`` up to sequence ``hwm`` processed."""
-        if not tables:
+    def ack_through(self, tables: list[str], hwm: int | None, enqueued_hwm: int | None = None) -> None:
+        """Mark rows of ``tables`` processed: the database's up to ``hwm``, enqueued ones up to ``enqueued_hwm``."""
+        marks = [(t, int(last), own) for t in tables for last, own in ((hwm, False), (enqueued_hwm, True))
+                 if last is not None]
+        if not marks:
             return
-        marks = self.spark.createDataFrame([(t, int(hwm)) for t in tables], ACK_SCHEMA)
-        marks.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/acks")
+        self.spark.createDataFrame(marks, ACK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.state_dir}/acks")
 
     def ack_rows(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Mark the given log rows processed (idempotent: ids are read as a set)."""
+        """Mark the given rows of ``tracked()`` processed (idempotent: ids are read as a set)."""
         folder = f"{self.state_dir}/acked_ids/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-        rows.select("table_name", "trigger_id").write.mode("errorifexists").parquet(folder)
+        rows.select("table_name", "trigger_id", "enqueued").write.mode("errorifexists").parquet(folder)
+
+    # -- refused records ----------------------------------------------------------------
+    def rejects(self) -> DataFrame:
+        """Every refusal of a record: its target, its key there, the reason and the run date."""
+        return self._read("rejects", REJECT_SCHEMA)
+
+    def add_rejects(self, refused: DataFrame, target: str, run_date: _dt.date) -> None:
+        """Keep refused records (``id``, ``error``) of a target."""
+        rows = refused.select(F.lit(target).alias("target"), F.col("id").cast("bigint").alias("record_id"), "error",
+                              F.lit(run_date).cast("date").alias("rejected_on"))
+        rows.write.mode("errorifexists").parquet(f"{self.state_dir}/rejects/batch={uuid.uuid4().hex[:12]}")
+
+
+def move_old_rows(log: KeyedTarget, archive: str, cutoff: _dt.date) -> DataFrame:
+    """Move processed rows dated before ``cutoff`` from ``log`` to the archive table; returns what remains.
+
+    The archive is written first. A run that ended in between leaves rows in both, which the
+    next run takes out of the log without archiving them again.
+    """
+    rows = log.current()
+    old = F.coalesce(F.col("is_processed") & (F.col("created_at") < F.lit(cutoff)), F.lit(False))
+    moved = rows.where(old)
+    if moved.isEmpty():
+        return rows
+    try:
+        done = log.spark.read.schema(LOG_SCHEMA).parquet(archive).select("trigger_id")
+        moved = moved.join(done, "trigger_id", "left_anti")
+    except AnalysisException:  # no archive yet
+        pass
+    moved.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(archive)
+    return log.publish(rows.where(~old))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import SOURCE_KEYS, SOURCE_SCHEMAS
+from ..schemas import EXPORT_SCHEMAS, SOURCE_KEYS, SOURCE_SCHEMAS
+
+TABLE_SCHEMAS = SOURCE_SCHEMAS | EXPORT_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -19,9 +23,9 @@ def _signature(schema) -> list[tuple[str, str]]:
 class ShopTables:
     """The source tables of one shop snapshot, stored as ``<root>/<prefix><name>.parquet``.
 
-    Every table is read with its declared schema. The file's own schema (read from a
-    parquet footer, no data scan) is compared with the declared one first, so a column
-    that was renamed or retyped fails the job instead of turning silently into NULLs.
+    Every table is read with its declared schema. The merged schema of all its files (read
+    from the parquet footers, no data scan) is compared with the declared one first, so a
+    column that was renamed or retyped fails the job instead of turning silently into NULLs.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", check_schema: bool = True):
@@ -35,8 +39,13 @@ class ShopTables:
         return f"{self.root}/{self.prefix}{name}.parquet"
 
     def verify(self, name: str) -> None:
-        declared = SOURCE_SCHEMAS[name]
-        found = self.spark.read.parquet(self.path(name)).schema
+        declared = TABLE_SCHEMAS[name]
+        try:
+            found = self.spark.read.option("mergeSchema", True).parquet(self.path(name)).schema
+        except (PySparkException, Py4JJavaError) as exc:
+            if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+                raise
+            raise SchemaMismatch(f"{self.path(name)}: its files have different types") from exc
         if _signature(found) != _signature(declared):
             raise SchemaMismatch(
                 f"{self.path(name)}: expected {_signature(declared)}, found {_signature(found)}")
@@ -45,10 +54,10 @@ class ShopTables:
     def table(self, name: str) -> DataFrame:
         if self.check_schema and name not in self._checked:
             self.verify(name)
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in TABLE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

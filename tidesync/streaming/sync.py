@@ -5,7 +5,9 @@ cycle -> targets -> acknowledgement of the batch's rows. Progress (which files w
 read) lives in the checkpoint; a batch that failed before its commit is replayed on
 restart, and because every upsert is recomputed from the source tables and the
 acknowledgement is a set of ids, a replay changes nothing (at-least-once delivery,
-exactly-once effect).
+exactly-once effect). Changes that an earlier batch or run left pending, because a
+handler failed or the receiving service refused a record, are delivered again at the end
+of each run.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ..operators.changes import compact, pending
-from ..plans.cycle import SyncContext, run_routes
+from ..plans.cycle import SyncContext, routed_pending, run_routes, sync_cycle, without_held
 from ..schemas import LOG_SCHEMA
 
 
@@ -46,12 +48,12 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
         rows.unpersist()
         return
     keys = compact(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    # A table whose handlers fail stays pending; a later batch or cycle retries its keys.
-    _, done = run_routes(ctx, keys, ctx.settings.routes)
+    # A table whose handlers fail stays pending until the end of this or a later run.
+    _, done, held = run_routes(ctx, keys, ctx.settings.routes)
     if after_targets is not None:
         after_targets(batch_id)
     if done:
-        ctx.log.ack_rows(rows.where(F.col("table_name").isin(done)), batch_id)
+        ctx.log.ack_rows(without_held(rows.where(F.col("table_name").isin(done)), held), batch_id)
     keys.unpersist()
     rows.unpersist()
 
@@ -59,7 +61,7 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
 def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None,
                 after_targets: Callable[[int], None] | None = None) -> None:
-    """Drain what is available in the log folder, then stop (``availableNow``)."""
+    """Drain what is available in the log folder, deliver again what is still pending, then stop."""
     stream = log_stream(ctx.spark, folder, file_glob, max_files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: sync_batch(ctx, df, bid, after_targets))
@@ -67,3 +69,5 @@ def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_gl
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    if routed_pending(ctx):
+        sync_cycle(ctx)
