@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words set the score.
 
 All patterns run in time linear in the text: each starts only where a match can start, and what
-was taken is not given back.
+was taken is not given back; account numbers, the exception, have at most 34 characters.
 """
 
 from __future__ import annotations
@@ -23,7 +23,15 @@ _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN_CHARS = re.compile(r"[A-Z0-9](?: ?[A-Z0-9]){14,33}")
+_WORD_END = re.compile(r"(?![A-Za-z0-9])")
+#: Characters of a bank account number by its country, as registered.
+IBAN_LENGTHS = {country: int(length) for length, countries in (entry.split(":") for entry in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE "
+    "31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 
 #: Words that, close to a span, make it more likely to be what its pattern says.
 CONTEXT = {
@@ -77,9 +85,23 @@ def _card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn(digits)
 
 
-def _iban(text: str) -> bool:
-    packed = text.replace(" ", "")
-    return 15 <= len(packed) <= 34 and mod97(packed)
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, whatever capitals or digits follow them.
+
+    The country tells where a number ends; for other countries every end of a word is tried, the farthest first.
+    """
+    taken = 0
+    for found in _IBAN.finditer(text):
+        start = found.start()
+        if start < taken or not (most := _IBAN_CHARS.match(text, start)):
+            continue
+        ends = [i + 1 for i in range(start, most.end()) if text[i] != " "]
+        length = IBAN_LENGTHS.get(text[start:start + 2])
+        for end in ends[length - 1:length] if length else reversed(ends[14:]):
+            if _WORD_END.match(text, end) and mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                taken = end
+                break
 
 
 #: What a text must contain for each kind, and how its spans are found.
@@ -89,7 +111,7 @@ FINDERS: dict[str, tuple[str, Callable[[str], Iterator[tuple[int, int]]]]] = {
                                                                    for p in t.split(".")))),
     "card": (r"[0-9](?:[ -]?[0-9]){15}", _matching(_DIGITS, _card)),
     "phone": (r"\+[0-9]", _matching(_PHONE, lambda t: 8 <= _count(t) <= 15)),
-    "iban": (r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]", _matching(_IBAN, _iban)),
+    "iban": (r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]", _ibans),
 }
 
 
