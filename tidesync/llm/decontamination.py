@@ -7,17 +7,20 @@ long as a window, the window's words are hit and the automaton's state names the
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import in_slices
+from .tables import in_slices, stored
 from .words import ALPHANUMERIC, LOWER, find_words, hash_words, shingles
 
-_SCHEMA = "n_words long, hits array<int>, items array<string>, longest_match int, clean_text string"
+_HITS = "hits array<int>, items array<string>, longest_match int"
 
 
 class SuffixAutomaton:
@@ -151,12 +154,12 @@ def _item_blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[str
     """The test items as hashed words, in blocks of about ``block_words``."""
     block, held = [], 0
     for item, text in items.toLocalIterator():
-        words = hash_words(pa.array([text], pa.string()), ALPHANUMERIC)[0]
-        block.append((item, words))
-        held += len(words)
         if held >= block_words:
             yield block
             block, held = [], 0
+        words = hash_words(pa.array([text], pa.string()), ALPHANUMERIC)[0]
+        block.append((item, words))
+        held += len(words)
     yield block
 
 
@@ -174,33 +177,58 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     searched but not listed; rows that share an id are searched each on its own. Other columns of
     both tables are not read.
 
-    The items are the small side: blocks of ``block_words`` are sent to the workers one after the
-    other (about 500 bytes of memory a word), so any number of items can be searched for.
+    The items are the small side: blocks of ``block_words`` are sent to the workers (about 500 bytes of
+    memory a word). All blocks but the last are searched when this function is called, each in a job
+    of its own that writes only its hits, so a task never holds more than one block and any number of
+    items can be searched for.
     """
-    spark = docs.sparkSession
     named = items.select(F.col(item_id).cast("string"), F.col(item_text).cast("string"))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
-                       F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"),
-                       F.array().cast("array<string>").alias("items"), F.lit(0).alias("longest_match"),
-                       F.lit(None).cast("string").alias("clean_text"))
-    for block in _item_blocks(named, block_words):
-        rows = rows.mapInArrow(_search(spark.sparkContext.broadcast(block), window),
-                               "doc_id long, text string, " + _SCHEMA)
-    return rows.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items", "longest_match",
-                       (F.size("hits") > max_coverage * F.col("n_words")).alias("excluded"), "clean_text")
-
-
-def _search(block, window: int):
-    """One pass over the documents with one block of items; adds to what earlier passes found."""
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    blocks = _item_blocks(named, block_words)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        rows = rows.select("*", *_no_hits())
+    else:
+        # Ids can be NULL or repeated; the number of a written row stays the same in every job.
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "searched")
+        found = []
+        while following is not None:
+            sent = docs.sparkSession.sparkContext.broadcast(block)
+            hits = rows.select("row", "text", *_no_hits()).mapInArrow(_search(sent, window), f"row long, {_HITS}")
+            found.append(stored(hits.where("size(hits) > 0"), "hits"))
+            sent.unpersist()
+            block, following = following, next(blocks, None)
+        every = reduce(DataFrame.unionByName, found).groupBy("row").agg(
+            *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")),
+            F.max("longest_match").alias("longest_match"))
+        rows = rows.join(every, "row", "left").select(
+            "doc_id", "text", *(F.coalesce(c, none).alias(c) for c, none in zip(("hits", "items", "longest_match"), _no_hits())))
+    sent = docs.sparkSession.sparkContext.broadcast(block)
+    return rows.mapInArrow(_search(sent, window, clean=True), f"doc_id long, {_HITS}, n_words long, clean_text string").select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items", "longest_match",
+        (F.size("hits") > max_coverage * F.col("n_words")).alias("excluded"), "clean_text")
+
+
+def _no_hits() -> list[Column]:
+    return [F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"),
+            F.lit(0).alias("longest_match")]
+
+
+def _search(block, window: int, clean: bool = False):
+    """One pass over the documents with one block of items; adds to the hits that the rows bring along.
+
+    With ``clean`` it also counts each text's words and cuts all hits out.
+    """
+    key = uuid.uuid4().hex
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = f"{block.id if hasattr(block, 'id') else id(block)}-{window}"
         if key not in _MATCHERS:
             _MATCHERS.clear()
             _MATCHERS[key] = Matcher(block.value, window)
         matcher = _MATCHERS[key]
         for batch in in_slices(batches):
             words, firsts = hash_words(batch.column("text"), ALPHANUMERIC)
-            columns = {n: batch.column(n) for n in batch.schema.names}
+            columns = {n: batch.column(n) for n in batch.schema.names if n != "text"}
             changed: dict[int, tuple[set[int], set[str], int]] = {}
             for row, a, b in matcher.runs(words, firsts):
                 for first, last, names, length in matcher.automaton.windows(words[firsts[row] + a: firsts[row] + b].tolist()):
@@ -211,17 +239,18 @@ def _search(block, window: int):
                     hits.update(range(a + first, a + last + 1))
                     items.update(names)
                     changed[row] = hits, items, max(longest, length)
-            columns["n_words"] = pa.array(np.diff(firsts), pa.int64())
             if changed:
                 for i, name in enumerate(("hits", "items", "longest_match")):
                     own = columns[name].to_pylist()
                     for row, found in changed.items():
                         own[row] = found[i] if i == 2 else sorted(found[i])
                     columns[name] = pa.array(own, columns[name].type)
-                texts = columns["clean_text"].to_pylist()
-                for row, found in changed.items():
-                    texts[row] = without_words(columns["text"][row].as_py(), sorted(found[0]))
-                columns["clean_text"] = pa.array(texts, columns["clean_text"].type)
+            if clean:
+                columns["n_words"] = pa.array(np.diff(firsts), pa.int64())
+                texts: list[str | None] = [None] * batch.num_rows
+                for row in np.flatnonzero(pc.list_value_length(columns["hits"]).to_numpy()).tolist():
+                    texts[row] = without_words(batch.column("text")[row].as_py(), columns["hits"][row].as_py())
+                columns["clean_text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
     return run
 
