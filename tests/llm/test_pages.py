@@ -12,6 +12,12 @@ def test_layout_of_lists_tables_and_hidden_parts():
     assert page_text(html) == "Hi there\n\nOne two\n\nThree\n\n- a\n- b\n  1. x\n\nName   Qty\nApple  1\n\nend"
 
 
+def test_head_ends_where_visible_content_begins():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title> <style>p {}</style><noscript><link></noscript>\n"
+    for body in ("<p>Hello", "Hello", "<body>Hello", "</head><body><p>Hello", "<head><div>Hello</div></html>"):
+        assert page_text(head + body) == "Hello"
+
+
 def test_broken_markup_never_fails():
     assert page_text(None) == page_text("") == page_text("<!-- open") == page_text('<a href="x') == ""
     assert page_text("<div>" * 50_000 + "x") == "x"

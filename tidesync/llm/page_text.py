@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NOT_SHOWN = frozenset("head script style template noscript title datalist iframe object svg math".split())
+#: What a head may hold; any other tag, and text that is not blank, ends a head left open.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Blank lines before and after each block element.
 BLOCKS = {**dict.fromkeys("html body address article aside details dd div dl dt fieldset figcaption figure footer form "
                           "header legend li main nav option section summary tbody tfoot thead tr caption center".split(), 0),
@@ -165,6 +167,8 @@ class PageText:
                     at = upto
 
     def start(self, tag: str, own: dict[str, str]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in _IMPLIED and (at := self._find(*_IMPLIED[tag])):
             self._close(at)
         if tag in _ENDS_P and (at := self._find({"p"}, {"td", "th", "table", "button"})):
@@ -213,6 +217,8 @@ class PageText:
                 break
 
     def data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._close(len(self.open) - 1)
         top = self.open[-1]
         if not top.hidden and not (top.tag in ("table", "tr", "tbody", "thead", "tfoot") and data.isspace()):
             top.flow.add(data, top.as_is)
