@@ -36,8 +36,15 @@ def _with_texts(docs: DataFrame, changed: DataFrame, name: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without letters, and ambiguous ones."""
-    found = language.predict(docs, language.learn(docs))
+    """Drop documents whose language can't be told: those without letters, and ambiguous ones.
+
+    Where no document has a label, no language can be learned; then only texts that are NULL or have
+    no letter are dropped.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, model)
     return _without(docs, found.where(f"lang = '{language.UNDETERMINED}' or ambiguous"), "no-language")
 
 
