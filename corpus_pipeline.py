@@ -21,18 +21,13 @@ from tidesync.llm.queries import table, tokenizer_file
 from tidesync.llm.tables import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """The documents whose id is not among ``dropped``, which is written first so that Spark knows its size."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
-
-
-def _with_texts(docs: DataFrame, changed: DataFrame, name: str) -> DataFrame:
-    """The documents with the new texts of ``changed`` (doc_id, new_text), and their length."""
-    new = stored(changed.dropDuplicates(["doc_id"]), name)
-    values = {"text": F.coalesce("new_text", "text"),
-              "n_chars": F.when(F.col("new_text").isNotNull(), F.length("new_text")).otherwise(F.col("n_chars"))}
-    return docs.join(new, "doc_id", "left").select(
-        *(values[c].cast(docs.schema[c].dataType).alias(c) if c in values else F.col(c) for c in docs.columns))
+def _documents(found: DataFrame, docs: DataFrame, new_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that an operator returned whole, with the text in ``new_text`` where it is not NULL."""
+    values = {"text": F.coalesce(new_text, "text")}
+    if new_text != "text":
+        values["n_chars"] = F.when(F.col(new_text).isNotNull(), F.length(new_text)).otherwise(F.col("source.n_chars"))
+    return found.select(*(values[c].cast(docs.schema[c].dataType).alias(c) if c in values
+                          else F.col("source")[c].alias(c) for c in docs.columns))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,26 +39,32 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(docs, model)
-    return _without(docs, found.where(f"lang = '{language.UNDETERMINED}' or ambiguous"), "no-language")
+    found = language.predict(docs, model, whole=True)
+    return _documents(found.where(f"lang <> '{language.UNDETERMINED}' and not ambiguous"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"), "duplicates")
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by a number of their own, because ids can be NULL or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(found.join(rows.select("_row", "doc_id"), "_row"), "duplicates")
+    stay = groups.groupBy("component_id").agg(F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_row"))
+    dropped = stored(groups.join(stay.select("_row"), "_row", "left_anti").select("_row"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark passages out of documents, and drop documents that consist mostly of them."""
-    found = stored(decontaminate(docs, table(spark, folder, "benchmark")).where("n_hit > 0"), "benchmark-hits")
-    changed = found.where("not excluded").select("doc_id", F.col("clean_text").alias("new_text"))
-    return _with_texts(_without(docs, found.where("excluded"), "excluded"), changed, "cleaned")
+    found = decontaminate(docs, table(spark, folder, "benchmark"), whole=True)
+    return _documents(found.where("not excluded"), docs, "clean_text")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    masked = personal_data(docs).where("masked_text is not null")
-    return _with_texts(docs, masked.select("doc_id", F.col("masked_text").alias("new_text")), "masked")
+    return _documents(personal_data(docs, whole=True), docs, "masked_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,3 +11,17 @@ def test_unlabelled_documents_with_letters_stay(spark):
     texts = {1: "some words", 2: "\u00e9", 3: "12 !", 4: "", 5: None}
     docs = spark.createDataFrame([(i, t, None, len(t or "")) for i, t in texts.items()], DOCUMENT)
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_rows_with_repeated_or_no_ids_are_treated_each_on_its_own(spark, tmp_path):
+    """The addresses are made up for this test."""
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rest = " ".join(f"word{i}" for i in range(30))
+    texts = [(None, f"{rest} {item} a@b.example"), (7, f"{item} {rest[::-1]} c@d.example"), (7, "other text"), (7, "Other  text"),
+             (3, "other text"), (None, item), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", len(t or "")) for i, t in texts], DOCUMENT)
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.remove_benchmarks, corpus_pipeline.mask_personal_data):
+        docs = stage(spark, docs, str(tmp_path))
+    got = {(r.doc_id, r.text and " ".join(r.text.split()), r.n_chars == len(r.text or "")) for r in docs.collect()}
+    assert got == {(None, f"{rest} <email>", True), (7, f"{rest[::-1]} <email>", True), (3, "other text", True), (None, None, True)}

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import in_slices, stored
+from .tables import and_whole, in_slices, stored, with_text
 from .words import ALPHANUMERIC, LOWER, find_words, hash_words, shingles
 
 _HITS = "hits array<int>, items array<string>, longest_match int"
@@ -165,7 +165,7 @@ def _item_blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[str
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5,
                   block_words: int = 500_000, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                  item_text: str = "text") -> DataFrame:
+                  item_text: str = "text", whole: bool = False) -> DataFrame:
     """Find windows of test items in documents and cut them out.
 
     Texts are compared as lower-case words of letters, digits and characters beyond ASCII. A window
@@ -174,8 +174,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     items found, in string order), ``longest_match`` (words; 0 without a hit), ``excluded`` (more
     than ``max_coverage`` of the words are hit) and ``clean_text``: the text without its hit
     passages, or NULL where nothing was hit. A NULL text has no words. Items without a name are
-    searched but not listed; rows that share an id are searched each on its own. Other columns of
-    both tables are not read.
+    searched but not listed; rows that share an id are searched each on its own. With ``whole`` each
+    row also has its ``text`` and, as struct ``source``, its other columns; without, those are not read.
 
     The items are the small side: blocks of ``block_words`` are sent to the workers (about 500 bytes of
     memory a word). All blocks but the last are searched when this function is called, each in a job
@@ -183,7 +183,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     items can be searched for.
     """
     named = items.select(F.col(item_id).cast("string"), F.col(item_text).cast("string"))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rows = with_text(docs, doc_id, text, whole)
+    own = rows.columns
     blocks = _item_blocks(named, block_words)
     block, following = next(blocks), next(blocks, None)
     if following is None:
@@ -202,11 +203,13 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
             *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")),
             F.max("longest_match").alias("longest_match"))
         rows = rows.join(every, "row", "left").select(
-            "doc_id", "text", *(F.coalesce(c, none).alias(c) for c, none in zip(("hits", "items", "longest_match"), _no_hits())))
+            *own, *(F.coalesce(c, none).alias(c) for c, none in zip(("hits", "items", "longest_match"), _no_hits())))
     sent = docs.sparkSession.sparkContext.broadcast(block)
-    return rows.mapInArrow(_search(sent, window, clean=True), f"doc_id long, {_HITS}, n_words long, clean_text string").select(
+    schema = and_whole(f"doc_id long, {_HITS}, n_words long, clean_text string", rows)
+    return rows.mapInArrow(_search(sent, window, clean=True), schema).select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items", "longest_match",
-        (F.size("hits") > max_coverage * F.col("n_words")).alias("excluded"), "clean_text")
+        (F.size("hits") > max_coverage * F.col("n_words")).alias("excluded"), "clean_text",
+        *own[1:] * whole)
 
 
 def _no_hits() -> list[Column]:
@@ -217,7 +220,7 @@ def _no_hits() -> list[Column]:
 def _search(block, window: int, clean: bool = False):
     """One pass over the documents with one block of items; adds to the hits that the rows bring along.
 
-    With ``clean`` it also counts each text's words and cuts all hits out.
+    With ``clean`` it also counts each text's words, cuts all hits out and returns rows that came whole as such.
     """
     key = uuid.uuid4().hex
 
@@ -228,7 +231,7 @@ def _search(block, window: int, clean: bool = False):
         matcher = _MATCHERS[key]
         for batch in in_slices(batches):
             words, firsts = hash_words(batch.column("text"), ALPHANUMERIC)
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "text"}
+            columns = {n: batch.column(n) for n in batch.schema.names if n not in ("text", "source")}
             changed: dict[int, tuple[set[int], set[str], int]] = {}
             for row, a, b in matcher.runs(words, firsts):
                 for first, last, names, length in matcher.automaton.windows(words[firsts[row] + a: firsts[row] + b].tolist()):
@@ -251,6 +254,8 @@ def _search(block, window: int, clean: bool = False):
                 for row in np.flatnonzero(pc.list_value_length(columns["hits"]).to_numpy()).tolist():
                     texts[row] = without_words(batch.column("text")[row].as_py(), columns["hits"][row].as_py())
                 columns["clean_text"] = pa.array(texts, pa.string())
+                if "source" in batch.schema.names:
+                    columns |= {n: batch.column(n) for n in ("text", "source")}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
     return run
 

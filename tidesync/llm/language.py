@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import in_slices
+from .tables import and_whole, in_slices, with_text
 from .words import LOWER, text_bytes
 
 UNDETERMINED = "und"
@@ -106,12 +106,13 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
 
 
 def predict(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text",
-            least_lead: float = 0.05) -> DataFrame:
+            least_lead: float = 0.05, whole: bool = False) -> DataFrame:
     """The language of each whole text.
 
     Returns one row per input row: ``doc_id``, ``lang`` (``und`` where the text is NULL or has no
     letter, or nothing was learned), ``score`` (0 to 1) and ``ambiguous``: the best language leads
-    the second by less than ``least_lead`` in score. Other columns are not read.
+    the second by less than ``least_lead`` in score. With ``whole`` each row also has its ``text`` and,
+    as struct ``source``, its other columns; without, those are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -142,7 +143,8 @@ def predict(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text:
             known = letters & (len(own.languages) > 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.where(known, names[best], UNDETERMINED), pa.string()),
-                 pa.array(np.where(known, ranked[:, -1], 0.0)), pa.array(known & (lead < least_lead))],
-                ["doc_id", "lang", "score", "ambiguous"])
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")) \
-        .mapInArrow(run, "doc_id long, lang string, score double, ambiguous boolean")
+                 pa.array(np.where(known, ranked[:, -1], 0.0)), pa.array(known & (lead < least_lead)),
+                 *(batch.columns[1:] if whole else [])],
+                ["doc_id", "lang", "score", "ambiguous", *(["text", "source"] if whole else [])])
+    rows = with_text(docs, doc_id, text, whole)
+    return rows.mapInArrow(run, and_whole("doc_id long, lang string, score double, ambiguous boolean", rows))

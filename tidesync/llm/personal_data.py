@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from .tables import and_whole, with_text
 
 KINDS = ("email", "ip", "card", "phone", "iban")
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -136,13 +137,15 @@ def mask(text: str, spans: list[tuple[str, int, int, float]]) -> str:
     return "".join([*out, text[at:]])
 
 
-def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_score: float = 0.5) -> DataFrame:
+def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_score: float = 0.5,
+                  whole: bool = False) -> DataFrame:
     """Spans of personal data in whole texts.
 
     Returns one row per input row: ``doc_id``, ``spans`` (kind, start, end in characters, score; by
     kind in the order of ``KINDS``, then start) and ``masked_text``: the text with the spans that
     score at least ``least_score`` replaced, or NULL where there is none. NULL texts have no spans;
-    repeated rows get equal results. Other columns are not read.
+    repeated rows get equal results. With ``whole`` each row also has its ``text`` and, as struct
+    ``source``, its other columns; without, those are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,14 +157,15 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
                     kinds.setdefault(int(i), []).append(kind)
             spans, masked = [[] for _ in range(len(texts))], [None] * len(texts)
             for i, own in kinds.items():
-                whole = texts[i].as_py()
-                found = find_spans(whole, tuple(own))
+                own_text = texts[i].as_py()
+                found = find_spans(own_text, tuple(own))
                 spans[i] = [dict(zip(("kind", "start", "end", "score"), s)) for s in found]
                 if sure := [s for s in found if s[3] >= least_score]:
-                    masked[i] = mask(whole, sure)
+                    masked[i] = mask(own_text, sure)
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                        ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(masked, pa.string())],
-                                             ["doc_id", "spans", "masked_text"])
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")) \
-        .mapInArrow(run, f"doc_id long, spans {_SPANS}, masked_text string")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(masked, pa.string()),
+                                              *(batch.columns[1:] if whole else [])],
+                                             ["doc_id", "spans", "masked_text", *(["text", "source"] if whole else [])])
+    rows = with_text(docs, doc_id, text, whole)
+    return rows.mapInArrow(run, and_whole(f"doc_id long, spans {_SPANS}, masked_text string", rows))

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.iterate import checkpoint_dir
 
@@ -29,6 +31,18 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_text(docs: DataFrame, doc_id: str, text: str, whole: bool = False) -> DataFrame:
+    """``doc_id`` and ``text`` of each row; with ``whole`` also all columns but the text, as struct ``source``."""
+    others = [F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("source")] if whole else []
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), *others)
+
+
+def and_whole(schema: str, rows: DataFrame) -> StructType:
+    """A result's schema, followed by ``text`` and ``source`` where ``rows`` (of ``with_text``) have a source."""
+    fields = rows.select("text", "source").schema.fields if "source" in rows.columns else []
+    return StructType([*StructType.fromDDL(schema).fields, *fields])
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most`` bytes of text, so that working arrays stay small.
 
