@@ -19,8 +19,10 @@ from . import language, ngram_model, quality
 from . import near_duplicates as near
 from . import personal_data as personal
 from .decontamination import decontaminate
+from .embedding_groups import group_embeddings
 from .packing import pack
 from .page_text import extract_text
+from .ranked_search import build_index, search
 from .tables import new_folder
 from .token_files import read_tokens, write_tokens
 from .url_rules import URL_RULE, judge_urls
@@ -129,3 +131,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_model.score(docs, model, learned=~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search(build_index(table(spark, folder, "documents")), table(spark, folder, "benchmark"), k=10)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way, and the one that stays."""
+    return group_embeddings(table(spark, folder, "embeddings"))
