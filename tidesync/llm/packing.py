@@ -21,6 +21,8 @@ from .tables import in_slices, stored
 from .tokens import encoder, with_end
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids array<int>, sequence_id long, offset long, open boolean"
+#: A writer holds a whole row group in memory.
+_LAYOUT = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 _SECOND = 1 << 62  # sequences of the second pass
 
 
@@ -55,7 +57,7 @@ class Windows:
                 free, i = min((free, i) for i, (free, _) in enumerate(self.windows))
                 pieces = self.windows[i][1]
             take = min(free, len(ids))
-            pieces.append((doc, start, total, ids[:take]))
+            pieces.append((doc, start, total, ids[:take].copy()))  # a view would keep its whole batch in memory
             start, ids = start + take, ids[take:]
             if take == free:
                 self.leave(pieces)
@@ -109,7 +111,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, windo
     """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Windows(length, windows, TaskContext.get().partitionId() << 36)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, most=1 << 20):
+            pa.default_memory_pool().release_unused()  # else what earlier batches took stays with the worker
             ids, firsts = with_end(*encoder(tokenizer).encode(batch.column(1)), end_id)
             for doc, a, b in zip(batch.column(0).to_pylist(), firsts[:-1].tolist(), firsts[1:].tolist()):
                 own.add(doc, 0, b - a, ids[a:b])
@@ -131,7 +134,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, windo
         yield own.take()
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    pieces = stored(texts.mapInArrow(first, _PIECES), "packed", compression="zstd")
+    pieces = stored(texts.mapInArrow(first, _PIECES), "packed", **_LAYOUT)
     # At most one partial window for each partition: a task merges those of 256.
     rest = pieces.where("open")
     rest = rest.coalesce(max(1, texts.rdd.getNumPartitions() // 256)).mapInArrow(second, _PIECES)

@@ -33,7 +33,7 @@ class Encoder:
     it the worker starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, remembered: int = 2_000_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         from tokenizers import Tokenizer
 
@@ -81,13 +81,14 @@ class Encoder:
         return flat, begin, length
 
     def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
+        """Remember new pieces, given by ascending keys."""
         ids, begin, length = self._encode_pieces(pieces)
         begin = begin + len(self.ids)
         self.ids = np.concatenate([self.ids, ids])
-        order = np.argsort(all_keys := np.concatenate([self.keys, keys]), kind="stable")
-        self.keys = all_keys[order]
-        self.begin = np.concatenate([self.begin, begin])[order]
-        self.length = np.concatenate([self.length, length])[order]
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.begin = np.insert(self.begin, at, begin)
+        self.length = np.insert(self.length, at, length)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array and each text's first one (one more entry than texts). NULL has none."""
