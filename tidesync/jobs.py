@@ -207,14 +207,18 @@ def dangling_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_log(spark: SparkSession, root: str, cutoff: _dt.date = _dt.date(2026, 1, 1),
-                folder: str | None = None) -> DataFrame:
+                folder: str | None = None, log_dir: str | None = None) -> DataFrame:
     """Move processed log rows dated before ``cutoff`` into an archive; returns the log that remains.
 
-    ``folder`` keeps the shortened log and the archive between runs.
+    ``folder`` keeps the shortened log and the archive between runs. With ``log_dir``, the state folder of
+    a sync, rows that it acknowledged count as processed. A sync that reads the result as the base of its
+    ``ChangeLog`` no longer reads archived rows.
     """
     folder = folder or workspace(spark, "archive_log")
-    log = KeyedTarget(spark, f"{folder}/log", LOG_SCHEMA, "trigger_id", initial=ShopTables(spark, root).trigger_table)
-    return move_old_rows(log, f"{folder}/archive", cutoff)
+    rows = ShopTables(spark, root).trigger_table
+    rows = ChangeLog(spark, rows, log_dir).resolve(rows).select(LOG_SCHEMA.fieldNames()) if log_dir else rows
+    log = KeyedTarget(spark, f"{folder}/log", LOG_SCHEMA, "trigger_id", initial=rows)
+    return move_old_rows(log, rows, f"{folder}/archive", cutoff)
 
 
 def requeue_keys(spark: SparkSession, root: str, ids: DataFrame, table_name: str = "wc_customer_lookup",
@@ -442,9 +446,9 @@ def full_sync_order_items(spark: SparkSession, root: str, settings: SyncSettings
     """
     t = ShopTables(spark, root)
     targets_dir = targets_dir or workspace(spark, "full_sync_order_items")
-    records = _seed(spark, "full_sync_order_items", "order_items", _items_all(t, settings or SyncSettings()), targets_dir)
-    _target(spark, targets_dir, "order_items").upsert(
-        it.build_refund_patches(t.woocommerce_order_items, t.woocommerce_order_itemmeta))
+    records = _items_all(t, settings or SyncSettings())
+    _target(spark, targets_dir, "order_items").seed(
+        records, it.build_refund_patches(t.woocommerce_order_items, t.woocommerce_order_itemmeta))
     return records
 
 
@@ -697,10 +701,9 @@ def sync_teachers(spark: SparkSession, root: str, settings: SyncSettings | None
 
 
 def _upsert_items(ctx: SyncContext, records: DataFrame, ids: DataFrame) -> None:
-    """Upsert item records, then the refunds of the same lines, which the records do not know of."""
+    """Upsert item records and the refunds of the same lines, which the records do not know of."""
     t, target = ctx.tables, ctx.target("order_items")
-    target.upsert(records)
-    target.upsert(it.build_refund_patches(t.woocommerce_order_items, t.woocommerce_order_itemmeta, ids))
+    target.upsert(records, it.build_refund_patches(t.woocommerce_order_items, t.woocommerce_order_itemmeta, ids))
 
 
 def sync_order_items_from_meta(spark: SparkSession, root: str) -> DataFrame:

@@ -178,35 +178,31 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def apply_handler(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFrame, int, int, DataFrame | None]:
-    """Build, deliver (if a receiver is set) and upsert one handler's records.
+def handled(ctx: SyncContext, name: str, keys: DataFrame) -> tuple[DataFrame, int, int, DataFrame | None]:
+    """Build one handler's records and deliver them (if a receiver is set).
 
-    Returns (records sent to the target, their count, refused count, changed keys that led
-    to refused records as (table_name, id), None if there are none). Records are
-    persisted once, so the upsert and the counts do not rebuild them (a lost executor
-    recomputes its part from lineage).
+    Returns (records for the target, their count, refused count, changed keys that led to
+    refused records as (table_name, id), None if there are none). The records are persisted,
+    so the count and the target do not build them twice (a lost executor recomputes its part
+    from lineage).
     """
     h = ctx.handlers[name]
-    target = ctx.target(h.target)
+    key = ctx.target(h.target).key
     records = h.build(ctx, keys).persist(StorageLevel.MEMORY_AND_DISK)
     rejected, held = 0, None
     if ctx.receiver is not None:
-        results = cut(deliver(records, ctx.receiver, target.key, ctx.settings.chunk_size,
-                              ctx.delivery_parallelism))
-        refused = results.where(F.col("status") != "accepted").select(F.col(target.key).alias("id"), "error")
+        results = cut(deliver(records, ctx.receiver, key, ctx.settings.chunk_size, ctx.delivery_parallelism))
+        refused = results.where(F.col("status") != "accepted").select(F.col(key).alias("id"), "error")
         rejected = refused.count()
         if rejected:
             ctx.log.add_rejects(refused, h.target, ctx.settings.run_date)
             held = cut(keys.select("table_name", "id").join(h.causes(ctx, refused.select("id")), "id", "left_semi"))
         built = records
-        records = built.join(results.where(F.col("status") == "accepted").select(target.key),
-                             target.key, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        records = built.join(results.where(F.col("status") == "accepted").select(key), key, "left_semi") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         records.count()
         built.unpersist()
-    n = records.count()
-    if n:
-        target.upsert(records)
-    return records, n, rejected, held
+    return records, records.count(), rejected, held
 
 
 def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
@@ -214,38 +210,56 @@ def run_routes(ctx: SyncContext, keys: DataFrame, routes: dict[str, list[str]],
     """Run the handlers of every routed table; returns (report rows, fully synced tables,
     sets of (table_name, id) whose records were refused).
 
-    Handlers are independent except those of ``ORDERED_ROUTES``, which write the item target
-    in one chain (refunds after items). The others run concurrently from a thread pool: the
-    many small jobs of an incremental run overlap instead of queueing. A failing handler
-    does not stop the others, but its table is not reported as synced.
+    Handlers are independent except those of ``ORDERED_ROUTES``, which deliver items before
+    refunds. The others run concurrently from a thread pool: the many small jobs of an
+    incremental run overlap instead of queueing. Then each target is published once, with the
+    records of all its handlers in the order of the routes. A failing handler or target does
+    not stop the others, but its tables are not reported as synced.
     """
     changed = {row[0] for row in keys.select("table_name").distinct().collect()}
     held: list[DataFrame] = []
+    steps = [(table, name) for table, handlers in routes.items() if table in changed for name in handlers]
+    built: dict[tuple[str, str], tuple[DataFrame, int, int]] = {}
+    errors: dict[tuple[str, str], str] = {}
+
+    def failed(steps: list[tuple[str, str]], exc: Exception) -> None:
+        errors.update(dict.fromkeys(steps, "".join(traceback.format_exception_only(exc)).strip()))
 
-    def chain(steps: list[tuple[str, str]]) -> list[tuple]:
-        rows = []
+    def chain(steps: list[tuple[str, str]]) -> None:
         for table, name in steps:
             try:
-                records, n, rejected, refused = apply_handler(ctx, name, keys.where(F.col("table_name") == table))
-                if outputs is not None:
-                    outputs[name] = records
-                else:
-                    records.unpersist()
+                *result, refused = handled(ctx, name, keys.where(F.col("table_name") == table))
+                built[table, name] = tuple(result)
                 if refused is not None:
                     held.append(refused)
-                rows.append((table, name, ctx.handlers[name].target, n, rejected, "ok", None))
             except Exception as exc:
-                rows.append((table, name, ctx.handlers[name].target, None, None, "failed",
-                             "".join(traceback.format_exception_only(exc)).strip()))
-        return rows
+                failed([(table, name)], exc)
+
+    def publish(target: str) -> None:
+        own = [step for step in steps if step in built and ctx.handlers[step[1]].target == target and built[step][1]]
+        if own:
+            try:
+                ctx.target(target).upsert(*(built[step][0] for step in own))
+            except Exception as exc:
+                failed(own, exc)
 
-    steps = [(table, name) for table, handlers in routes.items() if table in changed for name in handlers]
     chains = [[step] for step in steps if step[0] not in ORDERED_ROUTES]
     chains.append([step for step in steps if step[0] in ORDERED_ROUTES])
     with ThreadPoolExecutor(max_workers=len(chains)) as pool:
-        report = [row for rows in pool.map(chain, chains) for row in rows]
-    failed = {row[0] for row in report if row[5] == "failed"}
-    return report, [t for t in routes if t in changed and t not in failed], held
+        list(pool.map(chain, chains))
+        list(pool.map(publish, dict.fromkeys(ctx.handlers[name].target for _, name in steps)))
+    report = []
+    for table, name in steps:
+        records, n, rejected = built.get((table, name), (None, None, None))
+        error = errors.get((table, name))
+        if outputs is not None and not error:
+            outputs[name] = records
+        elif records is not None:
+            records.unpersist()
+        report.append((table, name, ctx.handlers[name].target, None if error else n, None if error else rejected,
+                       "failed" if error else "ok", error))
+    unsynced = {table for table, _ in errors}
+    return report, [t for t in routes if t in changed and t not in unsynced], held
 
 
 def without_held(rows: DataFrame, held: list[DataFrame]) -> DataFrame:

@@ -21,7 +21,8 @@ ITEM_ATTRIBUTES = {
     "_refunded_item_id": "refunded_item_id",
 }
 # Text defaults of the item pivot for attributes a line does not have.
-ITEM_DEFAULTS = {"qty": "0", "line_subtotal": "0", "line_total": "0", "product_id": "0"}
+AMOUNT_DEFAULTS = {"qty": "0", "line_subtotal": "0", "line_total": "0"}
+ITEM_DEFAULTS = AMOUNT_DEFAULTS | {"product_id": "0"}
 
 
 def line_items(items: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -60,11 +61,12 @@ def refund_lines(attrs: DataFrame) -> DataFrame:
 def build_order_items(items: DataFrame, itemmeta: DataFrame, posts: DataFrame, settings: SyncSettings,
                       ids: DataFrame | None = None) -> DataFrame:
     """One sale-line record per line item whose order post exists (selected ones only
-    when ``ids`` is given); refund lines are left to the refund sync."""
+    when ``ids`` is given); refund lines are left to the refund sync. A quantity or amount
+    without any attribute row is 0, an unreadable one NULL."""
     lines = line_items(items, ids)
     orders = posts.select(F.col("ID").alias("order_id"), "post_status")
     lines = lines.join(orders, "order_id", "inner")
-    attrs = sale_lines(item_attributes(lines, itemmeta))
+    attrs = sale_lines(item_attributes(lines, itemmeta, AMOUNT_DEFAULTS))
     out = attrs.select(
         F.col("order_item_id").alias("Order_Item_ID"),
         F.col("order_id").alias("Parent_Order_Number"),

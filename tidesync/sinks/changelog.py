@@ -138,21 +138,27 @@ class ChangeLog:
         rows.write.mode("errorifexists").parquet(f"{self.state_dir}/rejects/batch={uuid.uuid4().hex[:12]}")
 
 
-def move_old_rows(log: KeyedTarget, archive: str, cutoff: _dt.date) -> DataFrame:
+def move_old_rows(log: KeyedTarget, source: DataFrame, archive: str, cutoff: _dt.date) -> DataFrame:
     """Move processed rows dated before ``cutoff`` from ``log`` to the archive table; returns what remains.
 
-    The archive is written first. A run that ended in between leaves rows in both, which the
-    next run takes out of the log without archiving them again.
+    ``log`` is the shortened copy of ``source`` (log rows with their present flags) that syncs read. Rows
+    that ``source`` gained since the last run, and flags that changed, come into the log first. Only
+    the ranges of ``trigger_id`` that change are rewritten. The archive is written before rows leave
+    the log. A run that ended in between leaves rows in both, which the next run takes out of the
+    log without archiving them again.
     """
-    rows = log.current()
-    old = F.coalesce(F.col("is_processed") & (F.col("created_at") < F.lit(cutoff)), F.lit(False))
-    moved = rows.where(old)
-    if moved.isEmpty():
-        return rows
+    columns = LOG_SCHEMA.fieldNames()
     try:
         done = log.spark.read.schema(LOG_SCHEMA).parquet(archive).select("trigger_id")
-        moved = moved.join(done, "trigger_id", "left_anti")
     except AnalysisException:  # no archive yet
-        pass
-    moved.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(archive)
-    return log.publish(rows.where(~old))
+        done = log.spark.createDataFrame([], "trigger_id long")
+    if log.version():
+        held = log.current().select("trigger_id", "is_processed")
+        log.upsert(source.select(columns).join(done, "trigger_id", "left_anti").join(
+            held, ["trigger_id", "is_processed"], "left_anti"))
+    old = F.coalesce(F.col("is_processed") & (F.col("created_at") < F.lit(cutoff)), F.lit(False))
+    moved = log.current().where(old)
+    if not moved.isEmpty():
+        moved.join(done, "trigger_id", "left_anti").select(columns).write.mode("append").parquet(archive)
+        log.remove(moved.select("trigger_id"))
+    return log.current()
