@@ -8,14 +8,14 @@ import os
 
 import duckdb
 
-from tidesync.schemas import SOURCE_SCHEMAS
+from tidesync.sources.shop import TABLE_SCHEMAS
 
 
 def duckdb_rows(sql: str, root: str, names: list | None = None) -> list[tuple]:
     """Rows of ``sql`` over the tables in ``root``; fills ``names`` with the column names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
+    for name in TABLE_SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     result = con.execute(sql)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidesync import jobs
+from tidesync import jobs, reports, upkeep
 from tidesync.reference_sql import REFERENCE_SQL
 
 from .helpers import duckdb_rows, normalise, spark_rows
@@ -76,6 +76,10 @@ JOBS = {
     "dates_to_text": jobs.dates_to_text,
     "archive_log": jobs.archive_log,
     "duplicate_members": jobs.duplicate_members,
+    "membership_periods": reports.membership_periods,
+    "teacher_income": reports.teacher_income,
+    "class_rosters": reports.class_rosters,
+    "sync_contact_edits": upkeep.sync_contact_edits,
 }
 
 

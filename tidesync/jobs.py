@@ -771,10 +771,12 @@ def backfill_member_since(spark: SparkSession, root: str, names: list[str] | Non
 
 def stream_sync(spark: SparkSession, root: str, settings: SyncSettings | None = None) -> DataFrame:
     """Drain the log as a stream (all that is available, then stop); returns the log's
-    (trigger_id, is_processed) afterwards."""
+    (trigger_id, is_processed) afterwards. Handlers that fail to the end raise an error, after
+    all others are done."""
     work = workspace(spark, "stream_sync")
     ctx = context(spark, root, "stream_sync", settings, work)
-    run_stream_sync(ctx, ctx.tables.path("trigger_table"), f"{work}/checkpoint")
+    if errors := run_stream_sync(ctx, ctx.tables.path("trigger_table"), f"{work}/checkpoint"):
+        raise RuntimeError("; ".join(errors))
     return ctx.log.rows().select("trigger_id", "is_processed")
 
 

@@ -27,7 +27,7 @@ from ..operators.changes import compact, pending
 from ..operators.iterate import cut
 from ..schemas import OBJECT_NAMES, TARGETS
 from ..sinks.changelog import ChangeLog
-from ..sinks.delivery import Sender, deliver
+from ..sinks.delivery import DELIVERY_TASKS, Sender, deliver
 from ..sinks.targets import KeyedTarget
 from ..sources.shop import ShopTables
 from .items import build_order_items, build_refund_patches, refund_links
@@ -52,7 +52,7 @@ class SyncContext:
     targets_dir: str
     settings: SyncSettings = field(default_factory=SyncSettings)
     receiver: Sender | None = None
-    delivery_parallelism: int | None = None
+    delivery_parallelism: int = DELIVERY_TASKS
     handlers: dict[str, Handler] = field(default_factory=lambda: HANDLERS, repr=False)
     _targets: dict[str, KeyedTarget] = field(default_factory=dict, repr=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)

@@ -9,15 +9,20 @@ WITH item_latest AS (
     WHERE rn = 1
 ), item_attrs AS (
     SELECT order_item_id,
+           max(CASE WHEN meta_key = '_qty' THEN 1 END) AS has_qty,
            max(CASE WHEN meta_key = '_qty' THEN meta_value END) AS qty,
+           max(CASE WHEN meta_key = '_line_subtotal' THEN 1 END) AS has_line_subtotal,
            max(CASE WHEN meta_key = '_line_subtotal' THEN meta_value END) AS line_subtotal,
+           max(CASE WHEN meta_key = '_line_total' THEN 1 END) AS has_line_total,
            max(CASE WHEN meta_key = '_line_total' THEN meta_value END) AS line_total,
            max(CASE WHEN meta_key = '_product_id' THEN meta_value END) AS product_id,
            max(CASE WHEN meta_key = '_variation_id' THEN meta_value END) AS variation_id,
            max(CASE WHEN meta_key = '_refunded_item_id' THEN meta_value END) AS refunded_item_id
     FROM item_latest GROUP BY order_item_id
 ), lines AS (
-    SELECT i.order_item_id, i.order_id, a.qty, a.line_subtotal, a.line_total, a.product_id, a.variation_id,
+    SELECT i.order_item_id, i.order_id, CASE WHEN a.has_qty IS NULL THEN '0' ELSE a.qty END AS qty,
+           CASE WHEN a.has_line_subtotal IS NULL THEN '0' ELSE a.line_subtotal END AS line_subtotal,
+           CASE WHEN a.has_line_total IS NULL THEN '0' ELSE a.line_total END AS line_total, a.product_id, a.variation_id,
            a.refunded_item_id
     FROM woocommerce_order_items i LEFT JOIN item_attrs a ON a.order_item_id = i.order_item_id
     WHERE i.order_item_type = 'line_item'

@@ -19,6 +19,8 @@ from ..functions.columns import csv_line
 
 # Chunk ids are partition * CHUNK_ID_STRIDE + chunk number within the partition.
 CHUNK_ID_STRIDE = 1 << 31
+#: Tasks that deliver at once unless a caller says otherwise.
+DELIVERY_TASKS = 16
 
 RESULT_FIELDS = [T.StructField("chunk_id", T.LongType()), T.StructField("status", T.StringType()),
                  T.StructField("error", T.StringType())]
@@ -42,7 +44,7 @@ Sender = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def deliver(records: DataFrame, send: Sender, key: str, chunk_size: int = 500,
-            parallelism: int | None = None) -> DataFrame:
+            parallelism: int = DELIVERY_TASKS) -> DataFrame:
     """Send records in chunks of at most ``chunk_size``; one result row per record.
 
     ``send(chunk)`` gets a pandas frame of records and returns a frame with the columns
@@ -53,8 +55,7 @@ def deliver(records: DataFrame, send: Sender, key: str, chunk_size: int = 500,
     again, so ``send`` must be idempotent (an upsert by external key is); the result
     still holds each record once.
     """
-    if parallelism is not None:
-        records = records.repartition(parallelism)
+    records = records.repartition(parallelism)
     key_field = records.schema[key]
     out_schema = T.StructType([key_field] + RESULT_FIELDS)
 
@@ -90,7 +91,7 @@ def deliver(records: DataFrame, send: Sender, key: str, chunk_size: int = 500,
 
 
 def load_records(records: DataFrame, send: Sender, key: str, out_dir: str, chunk_size: int = 500,
-                 parallelism: int | None = None) -> DataFrame:
+                 parallelism: int = DELIVERY_TASKS) -> DataFrame:
     """Deliver records and keep the rejected ones, with their error, in a reject table.
 
     Writes ``<out_dir>/results`` (one row per record) and ``<out_dir>/rejects`` (the

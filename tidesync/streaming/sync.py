@@ -60,8 +60,11 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
 
 def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None,
-                after_targets: Callable[[int], None] | None = None) -> None:
-    """Drain what is available in the log folder, deliver again what is still pending, then stop."""
+                after_targets: Callable[[int], None] | None = None) -> list[str]:
+    """Drain what is available in the log folder, deliver again what is still pending, then stop.
+
+    Returns the errors of handlers that failed again in the end; their changes stay pending for a later run.
+    """
     stream = log_stream(ctx.spark, folder, file_glob, max_files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: sync_batch(ctx, df, bid, after_targets))
@@ -69,5 +72,7 @@ def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_gl
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    if routed_pending(ctx):
-        sync_cycle(ctx)
+    if not routed_pending(ctx):
+        return []
+    failed = sync_cycle(ctx).where("status = 'failed'").collect()
+    return [f"{row.handler}: {row.error}" for row in failed]
