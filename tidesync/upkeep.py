@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .jobs import member_target_diff, order_target_diff, reconcile_order_items, workspace
+from .jobs import workspace
 from .operators.eav import pivot_last
 from .operators.iterate import cut
-from .plans.drift import MISSING_IN_SOURCE
+from .plans.items import item_attributes, line_items, sale_lines
+from .plans.orders import order_posts
 from .sinks.targets import KeyedTarget
 from .sources.shop import TABLE_SCHEMAS, ShopTables
 
@@ -51,12 +54,14 @@ def prune_targets(spark: SparkSession, root: str, folder: str | None = None) ->
     folder = folder or workspace(spark, "prune_targets")
     members, orders, items = (crm_target(spark, t, f"crm_{name}", folder) for name in ("members", "orders", "order_items"))
 
-    def gone(found: DataFrame, key: str, name: str) -> DataFrame:
-        return found.where(F.col("issue") == MISSING_IN_SOURCE).select(
-            F.lit(name).alias("object"), F.col(key).alias("record_id"), F.lit("source").alias("reason")).distinct()
-    removed = cut(gone(member_target_diff(spark, root), "Member_ID", "member")
-                  .unionByName(gone(order_target_diff(spark, root), "Order_Number", "order"))
-                  .unionByName(gone(reconcile_order_items(spark, root), "Order_Item_ID", "order_item")))
+    # What the full syncs would build records for.
+    sources = ((members, "member", t.wc_customer_lookup.select("customer_id")), (orders, "order", order_posts(t.posts).select("ID")),
+               (items, "order_item", sale_lines(item_attributes(line_items(t.woocommerce_order_items), t.woocommerce_order_itemmeta))
+                .select("order_item_id")))
+    removed = cut(reduce(DataFrame.unionByName, [
+        target.current().join(source.toDF(target.key), target.key, "left_anti")
+        .select(F.lit(name).alias("object"), F.col(target.key).alias("record_id"), F.lit("source").alias("reason"))
+        for target, name, source in sources]))
 
     def keys(name: str, column: str) -> DataFrame:
         return removed.where(F.col("object") == name).select(F.col("record_id").alias(column))
@@ -67,6 +72,6 @@ def prune_targets(spark: SparkSession, root: str, folder: str | None = None) ->
     memberless = orders.current().join(keys("member", "Member_ID__c"), "Member_ID__c", "left_semi").select(
         "Order_Number__c", F.lit(None).cast("bigint").alias("Member_ID__c"))
     orders.upsert(memberless)
-    for target, name in ((members, "member"), (orders, "order"), (items, "order_item")):
+    for target, name, _ in sources:
         target.remove(keys(name, target.key))
     return removed
