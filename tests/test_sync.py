@@ -217,3 +217,54 @@ def test_archiving_twice_moves_rows_once(spark, data_dir, tmp_path):
     assert 0 < archived == whole - first
     assert jobs.archive_log(spark, root, folder=str(tmp_path)).count() == first
     assert spark.read.parquet(str(tmp_path / "archive")).count() == archived
+
+
+def test_archiving_takes_in_later_rows_and_acknowledgements(spark, tmp_path):
+    from tidesync import jobs
+    from tidesync.schemas import LOG_SCHEMA
+
+    old, new = dt.date(2025, 5, 1), dt.date(2026, 5, 1)
+    logged = [(1, 10, old, "INSERT", "posts", True), (2, 11, old, "INSERT", "posts", False), (3, 12, new, "UPDATE", "posts", True)]
+    roots = [str(tmp_path / name) for name in ("first", "later")]
+    for root, rows in zip(roots, (logged, logged + [(4, 13, new, "UPDATE", "posts", False)])):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{root}/trigger_table.parquet")
+    state, folder = str(tmp_path / "log"), str(tmp_path / "archive")
+
+    def remaining(root):
+        return {r.trigger_id: r.is_processed for r in jobs.archive_log(spark, root, folder=folder, log_dir=state).collect()}
+    assert remaining(roots[0]) == {2: False, 3: True}
+    ChangeLog(spark, spark.createDataFrame(logged, LOG_SCHEMA), state).ack_through(["posts"], 3)
+    assert remaining(roots[1]) == remaining(roots[1]) == {3: True, 4: False}
+    assert sorted(r.trigger_id for r in spark.read.parquet(f"{folder}/archive").collect()) == [1, 2]
+
+
+def test_a_stream_reports_handlers_that_fail_to_the_end(spark, data_dir, monkeypatch):
+    from tidesync import jobs
+    from tidesync.plans import cycle
+
+    def broken(ctx, keys):
+        raise RuntimeError("order build failed for the test")
+
+    monkeypatch.setitem(cycle.HANDLERS, "orders", cycle.Handler("orders", broken))
+    with pytest.raises(RuntimeError, match="orders: .*order build failed for the test"):
+        jobs.stream_sync(spark, os.path.join(data_dir, "sf0.001"))
+
+
+def test_names_are_found_whatever_their_case_and_accents(spark, tmp_path):
+    """The people are made up for this test."""
+    from tidesync import upkeep
+    from tidesync.schemas import LOG_SCHEMA, SOURCE_SCHEMAS
+
+    people = [(1, "Zoé", "Ångström"), (2, "zoe", " Angstrom "), (3, "Ann", "Lee Roy"), (4, "José", "Nuñez")]
+    schema = SOURCE_SCHEMAS["wc_customer_lookup"]
+    rows = [tuple({"customer_id": i, "first_name": f, "last_name": n}.get(c) for c in schema.fieldNames()) for i, f, n in people]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "wc_customer_lookup.parquet"))
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(str(tmp_path / "trigger_table.parquet"))
+    typed = ["ZOE ANGSTROM", " ann \t lee roy", "Ann  Leeroy", "Jose\u0301 NUNEZ", "JOSE NUNEZ", "Ann", "", None]
+    names = spark.createDataFrame([(t,) for t in typed + typed], "typed_name string")
+    got = {r.typed_name: (r.status, r.customer_ids) for r in upkeep.requeue_named_members(
+        spark, str(tmp_path), names, log_dir=str(tmp_path / "log")).collect()}
+    assert got == dict(zip(typed, [("ambiguous", [1, 2]), ("found", [3]), ("unknown", []), ("found", [4]), ("found", [4]),
+                                   ("invalid", []), ("invalid", []), ("invalid", [])]))
+    log = ChangeLog(spark, ShopTables(spark, str(tmp_path)).trigger_table, str(tmp_path / "log"))
+    assert sorted((r.id, r.operation) for r in log.rows().collect()) == [(3, "UPDATE"), (4, "UPDATE")]

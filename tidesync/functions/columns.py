@@ -5,7 +5,9 @@ All of them build native Catalyst expressions, so they stay inside whole-stage c
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column
@@ -104,6 +106,21 @@ def split_full_name(c: ColumnOrName) -> Column:
     )
 
 
+@cache
+def _accented() -> tuple[str, str]:
+    """Letters that Unicode takes apart into one letter and marks, with that letter; the marks alone come last."""
+    apart = {chr(i): unicodedata.normalize("NFD", chr(i)) for i in range(0xC0, 0xD800)}
+    letters = {c: d[0] for c, d in apart.items()
+               if len(d) > 1 and not unicodedata.combining(c) and all(map(unicodedata.combining, d[1:]))}
+    marks = "".join(c for c in apart if unicodedata.combining(c))
+    return "".join(letters) + marks, "".join(letters.values())
+
+
+def plain_letters(c: ColumnOrName) -> Column:
+    """Text in lower case, without accents and without spaces at either end, to compare names."""
+    return F.lower(F.translate(F.trim(_col(c)), *_accented()))
+
+
 def blank_null(c: ColumnOrName) -> Column:
     """Any value as text for a text sink; NULL becomes ""."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))

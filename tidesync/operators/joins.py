@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import plain_letters
+
 
 def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left.join(right, key, "left")`` with NULL-key rows kept out of the shuffle.
@@ -21,16 +23,18 @@ def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def match_names(people: DataFrame, pairs: DataFrame | None, first: str = "first_name",
-                last: str = "last_name") -> DataFrame:
+                last: str = "last_name", ignore_accents: bool = False) -> DataFrame:
     """Rows of ``people`` whose (first, last) equal some pair ignoring case.
 
-    Both sides are lower-cased with Unicode case mapping; accents and spaces still
-    matter. ``pairs`` has columns ``first`` and ``last``; None or no pairs keeps every row.
-    The pairs are a semi-join side, so people are never duplicated.
+    Both sides are lower-cased with Unicode case mapping; accents and spaces still matter,
+    unless ``ignore_accents``, which also ignores spaces at either end. ``pairs`` has columns
+    ``first`` and ``last``; None or no pairs keeps every row. The pairs are a semi-join side,
+    so people are never duplicated.
     """
     if pairs is None:
         return people
-    keys = pairs.select(F.lower("first").alias("__f"), F.lower("last").alias("__l")).distinct()
-    cond = (F.lower(people[first]) == keys["__f"]) & (F.lower(people[last]) == keys["__l"])
+    plain = plain_letters if ignore_accents else F.lower
+    keys = pairs.select(plain(F.col("first")).alias("__f"), plain(F.col("last")).alias("__l")).distinct()
+    cond = (plain(people[first]) == keys["__f"]) & (plain(people[last]) == keys["__l"])
     matched = people.join(keys, cond, "left_semi")
     return people if pairs.isEmpty() else matched

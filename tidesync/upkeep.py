@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .jobs import workspace
+from .functions.columns import plain_letters, split_full_name
+from .jobs import requeue_keys, workspace
 from .operators.eav import pivot_last
 from .operators.iterate import cut
 from .plans.items import item_attributes, line_items, sale_lines
@@ -75,3 +77,27 @@ def prune_targets(spark: SparkSession, root: str, folder: str | None = None) ->
     for target, name, _ in sources:
         target.remove(keys(name, target.key))
     return removed
+
+
+def requeue_named_members(spark: SparkSession, root: str, names: DataFrame, run_date: _dt.date | None = None,
+                          log_dir: str | None = None) -> DataFrame:
+    """Re-sync members from a typed list of full names, whatever their case and accents.
+
+    ``names`` has a column ``typed_name``. Returns one row per different name: ``status`` is 'found' if one
+    customer has it, 'unknown' or 'ambiguous' if none or several do, 'invalid' for less than two words; and
+    the ``customer_ids``. An UPDATE is enqueued for each found customer; the others are left to a person.
+    """
+    typed = names.select("typed_name").distinct().withColumn("parts", split_full_name("typed_name"))
+    asked = typed.where("parts.valid").select("typed_name", plain_letters("parts.first").alias("first"),
+                                              plain_letters("parts.last").alias("last"))
+    people = ShopTables(spark, root).wc_customer_lookup.select(
+        "customer_id", plain_letters("first_name").alias("first"), plain_letters("last_name").alias("last"))
+    matches = asked.join(people, ["first", "last"]).groupBy("typed_name").agg(
+        F.array_sort(F.collect_list("customer_id")).alias("ids"))
+    ids = F.coalesce("ids", F.array().cast("array<bigint>"))
+    status = (F.when(~F.col("parts.valid"), "invalid").when(F.size(ids) == 0, "unknown")
+              .when(F.size(ids) == 1, "found").otherwise("ambiguous"))
+    result = cut(typed.join(matches, "typed_name", "left").select("typed_name", status.alias("status"), ids.alias("customer_ids")))
+    found = result.where("status = 'found'").select(F.col("customer_ids")[0].alias("id"))
+    requeue_keys(spark, root, found, run_date=run_date, log_dir=log_dir)
+    return result
