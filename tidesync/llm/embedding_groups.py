@@ -91,7 +91,6 @@ def _compare(rows: pa.Table, least: float) -> list[np.ndarray]:
     cell = int(cell[0])
     own = home == cell
     beyond = rows.column("beyond").combine_chunks()
-    span = int(max(home.max(), cell)) + 1
     reach = np.repeat(np.arange(len(rows)), beyond.value_lengths().to_numpy())
     reached = reach * (1 << 32) + beyond.flatten().to_numpy(zero_copy_only=False)
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
