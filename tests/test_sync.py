@@ -268,3 +268,24 @@ def test_names_are_found_whatever_their_case_and_accents(spark, tmp_path):
                                    ("invalid", []), ("invalid", []), ("invalid", [])]))
     log = ChangeLog(spark, ShopTables(spark, str(tmp_path)).trigger_table, str(tmp_path / "log"))
     assert sorted((r.id, r.operation) for r in log.rows().collect()) == [(3, "UPDATE"), (4, "UPDATE")]
+
+
+def test_acknowledged_rows_are_stored_as_ranges(spark, tmp_path):
+    """What is stored grows with the gaps between acknowledged rows, whatever their number and order."""
+    names = ["posts", "postmeta", "usermeta"]
+    rows = (spark.range(1, 25_001).selectExpr("id AS trigger_id", "id AS id", "element_at(array('posts', 'postmeta', 'usermeta'), "
+                                              "cast(id % 3 AS int) + 1) AS table_name")
+            .selectExpr("trigger_id", "'UPDATE' AS operation", "id", "table_name", "false AS is_processed",
+                        "timestamp'2026-01-01' AS created_at"))
+    late, refused = 9_000, 12_000
+    log = ChangeLog(spark, rows, str(tmp_path))
+    seen = log.tracked().where(~F.col("trigger_id").isin(late, refused))
+    second, first = seen.where("trigger_id > 7000"), seen.where("trigger_id <= 7000")
+    for part in (second, first, second):  # the last one is a replay
+        log.ack_rows(part, names[:2])
+    stored = ChangeLog(spark, rows, str(tmp_path))
+    left = {(r.table_name, r.trigger_id) for r in pending(stored.rows()).select("table_name", "trigger_id").collect()}
+    assert left == {(names[i % 3], i) for i in range(1, 25_001) if i % 3 == 2 or i in (late, refused)}
+    # Three blocks of ids and two gaps for each of two tables.
+    assert stored.acked.current().selectExpr("sum(size(ranges))").first()[0] == 2 * (3 + 2)
+    assert stored.resolve(rows, enqueued=True).where("is_processed").count() == 0

@@ -285,7 +285,7 @@ def sync_cycle(ctx: SyncContext, tables: list[str] | None = None,
     partly = {row[0] for row in report if row[4]}
     ctx.log.ack_through([t for t in done if t not in partly], *marks)
     if partly & set(done):
-        ctx.log.ack_rows(without_held(pend.where(F.col("table_name").isin(list(partly & set(done)))), held), "cycle")
+        ctx.log.ack_rows(without_held(pend, held), sorted(partly & set(done)))
     others = (keys.where(~F.col("table_name").isin(list(ctx.settings.routes)))
               .groupBy("table_name").agg(F.sum("n_changes").alias("records")).collect())
     for row in others:

@@ -7,10 +7,10 @@ state folder record what the sync adds:
   partitioned by ``table_name`` so pending reads prune by table;
 * ``acks/``: ``(table_name, hwm, enqueued)`` marks: every row of that table with
   ``trigger_id <= hwm`` is processed (written by batch cycles);
-* ``acked_ids/``: ``(table_name, trigger_id, enqueued)`` of rows acknowledged one by one
-  (written by streaming micro-batches, and where refused records keep some rows pending).
-  Every write goes to a new folder; a replayed batch writes the same ids again, which are
-  read as a set, so acknowledging twice changes nothing;
+* ``acked_ranges/``: ranges of ``trigger_id`` acknowledged by streaming micro-batches, and where
+  refused records keep some rows pending. Ranges that touch are joined as they come in, so what
+  is stored grows with the gaps between them and not with the log, and acknowledging the rows of
+  a replayed batch again changes nothing;
 * ``rejects/``: records a receiving service refused, with its reason.
 
 The database goes on counting where it stood, so its later rows may get numbers that
@@ -25,7 +25,8 @@ import datetime as _dt
 import threading
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -36,13 +37,30 @@ from .targets import KeyedTarget
 
 ACK_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("hwm", T.LongType()),
                            T.StructField("enqueued", T.BooleanType())])
-ACKED_ID_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
-                                T.StructField("trigger_id", T.LongType()),
-                                T.StructField("enqueued", T.BooleanType())])
+#: Acknowledged ranges are kept by blocks of this many ids, so that a log row meets the few ranges of its block.
+ACK_BLOCK = 10_000
+ACKED_SCHEMA = T.StructType([
+    T.StructField("block", T.LongType()),
+    T.StructField("ranges", T.ArrayType(T.StructType([
+        T.StructField("table_name", T.StringType()), T.StructField("enqueued", T.BooleanType()),
+        T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])))])
 REJECT_SCHEMA = T.StructType([T.StructField("target", T.StringType()), T.StructField("record_id", T.LongType()),
                               T.StructField("error", T.StringType()), T.StructField("rejected_on", T.DateType())])
 
 
+def _block() -> Column:
+    return F.floor(F.col("trigger_id") / ACK_BLOCK).alias("block")
+
+
+def joined_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
+    """The ranges (``first`` to ``last``) of equal ``keys``, those that touch or overlap joined into one."""
+    earlier = Window.partitionBy(*keys).orderBy("first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    apart = ranges.withColumn("__apart", F.when(F.col("first") > before + 1, 1).otherwise(0))
+    return (apart.withColumn("__run", F.sum("__apart").over(earlier)).groupBy(*keys, "__run")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("__run"))
+
+
 class ChangeLog:
     """A read-only base log plus this sync's appended rows and acknowledgements."""
 
@@ -50,6 +68,7 @@ class ChangeLog:
         self.spark = spark
         self.base = base
         self.state_dir = state_dir.rstrip("/")
+        self.acked = KeyedTarget(spark, f"{self.state_dir}/acked_ranges", ACKED_SCHEMA, "block", range_keys=10_000)
         # Appends read the current greatest sequence; concurrent appenders take turns.
         self._lock = threading.Lock()
 
@@ -82,11 +101,11 @@ class ChangeLog:
         # rows into one partition.
         marks = F.broadcast(self._read("acks", ACK_SCHEMA).where(same).groupBy("table_name")
                             .agg(F.max("hwm").alias("__hwm")))
-        ids = self._read("acked_ids", ACKED_ID_SCHEMA).where(same).select(
-            "table_name", "trigger_id", F.lit(True).alias("__acked")).distinct()
-        log = log.join(marks, "table_name", "left").join(ids, ["table_name", "trigger_id"], "left")
+        log = log.join(marks, "table_name", "left").withColumn("block", _block()).join(self.acked.current(), "block", "left")
+        acked = F.exists("ranges", lambda r: (r["table_name"] == F.col("table_name")) & (r["enqueued"] == F.lit(enqueued))
+                         & F.col("trigger_id").between(r["first"], r["last"]))
         processed = (F.col("is_processed") | F.coalesce(F.col("trigger_id") <= F.col("__hwm"), F.lit(False))
-                     | F.coalesce(F.col("__acked"), F.lit(False)))
+                     | F.coalesce(acked, F.lit(False)))
         return log.withColumn("is_processed", processed).select(*LOG_SCHEMA.fieldNames(), F.lit(enqueued).alias("enqueued"))
 
     # -- writes -------------------------------------------------------------------------
@@ -121,10 +140,22 @@ class ChangeLog:
             return
         self.spark.createDataFrame(marks, ACK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.state_dir}/acks")
 
-    def ack_rows(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Mark the given rows of ``tracked()`` processed (idempotent: ids are read as a set)."""
-        folder = f"{self.state_dir}/acked_ids/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-        rows.select("table_name", "trigger_id", "enqueued").write.mode("errorifexists").parquet(folder)
+    def ack_rows(self, rows: DataFrame, tables: list[str]) -> None:
+        """Mark those of ``rows`` (of ``tracked()``) that belong to ``tables`` processed.
+
+        Pass the rows of other tables along: an id names one row only, so a range may run over theirs.
+        It never runs over an id that is not among ``rows``; a row logged late stays pending.
+        """
+        ids = rows.where("trigger_id is not null").select(
+            _block(), "enqueued", F.col("trigger_id").alias("first"), F.col("trigger_id").alias("last"))
+        new = joined_ranges(ids, "block", "enqueued").withColumn("table_name", F.explode(F.lit(tables))) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        with self._lock:
+            held = self.acked.current().join(new.select("block").distinct(), "block", "left_semi")
+            ranges = joined_ranges(held.select("block", F.inline("ranges")).unionByName(new), "block", "table_name", "enqueued")
+            self.acked.upsert(ranges.groupBy("block").agg(
+                F.collect_list(F.struct("table_name", "enqueued", "first", "last")).alias("ranges")))
+        new.unpersist()
 
     # -- refused records ----------------------------------------------------------------
     def rejects(self) -> DataFrame:

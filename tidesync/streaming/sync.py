@@ -4,7 +4,7 @@
 cycle -> targets -> acknowledgement of the batch's rows. Progress (which files were
 read) lives in the checkpoint; a batch that failed before its commit is replayed on
 restart, and because every upsert is recomputed from the source tables and the
-acknowledgement is a set of ids, a replay changes nothing (at-least-once delivery,
+acknowledgement is a set of id ranges, a replay changes nothing (at-least-once delivery,
 exactly-once effect). Changes that an earlier batch or run left pending, because a
 handler failed or the receiving service refused a record, are delivered again at the end
 of each run.
@@ -16,7 +16,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ..operators.changes import compact, pending
@@ -43,7 +42,8 @@ def log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
                after_targets: Callable[[int], None] | None = None) -> None:
     """Sync one micro-batch of log rows and acknowledge the rows of fully synced tables."""
-    rows = pending(ctx.log.resolve(batch.select(*LOG_SCHEMA.fieldNames()))).persist(StorageLevel.MEMORY_AND_DISK)
+    logged = ctx.log.resolve(batch.select(*LOG_SCHEMA.fieldNames()))
+    rows = pending(logged).persist(StorageLevel.MEMORY_AND_DISK)
     if rows.isEmpty():
         rows.unpersist()
         return
@@ -53,7 +53,7 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
     if after_targets is not None:
         after_targets(batch_id)
     if done:
-        ctx.log.ack_rows(without_held(rows.where(F.col("table_name").isin(done)), held), batch_id)
+        ctx.log.ack_rows(without_held(logged, held), done)
     keys.unpersist()
     rows.unpersist()
 
