@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tidesync.llm.page_text import page_text
+import pytest
+
+from tidesync.llm.page_text import extract_text, page_text
 from tidesync.llm.url_rules import URL_RULE, judge_urls
 
 
@@ -30,3 +32,22 @@ def test_longest_rule_wins(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules, keep=("page_id",)).collect()}
     assert got == {0: ("a.com/x", "block"), 1: ("b.a.com/x", "allow"), 2: ("com/", "allow"), 3: (None, "allow"),
                    4: (None, "allow"), 5: (None, "allow")}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div style='visibility:hidden'>no<p>no<b style='visibility: visible'>yes</b></div>", "yes"),
+    ("<div style='display:none'>no<b style='visibility:visible'>no</b></div>yes", "yes"),
+    ("so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>no</annotation></math> holds", "so x=1/2 holds"),
+    ("<p>a <svg><defs/><title>no</title><path d='M0'/></svg> b", "a b"),
+    ("<svg><text>one</text><text>two</text></svg>", "one\ntwo"),
+    ("<table>stray text<tr><td>x<td>y</table>", "stray text\nx  y"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e</table>", "a  b   c\nd      e"),
+    ("<ol start=4><li>a<li value=9>b<li>c</ol>", "4. a\n9. b\n10. c"),
+])
+def test_visible_text_is_kept_in_its_place(html, text):
+    assert page_text(html) == text
+
+
+def test_empty_pages_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, html string, text string")).count() == 0

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_SHOWN = frozenset("head script style template noscript title datalist iframe object svg math".split())
+NOT_SHOWN = frozenset("head script style template noscript title datalist iframe object "
+                      "defs desc metadata symbol annotation annotation-xml".split())  # the last six: parts of drawings and formulas
 #: What a head may hold; any other tag, and text that is not blank, ends a head left open.
 IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Blank lines before and after each block element.
 BLOCKS = {**dict.fromkeys("html body address article aside details dd div dl dt fieldset figcaption figure footer form "
-                          "header legend li main nav option section summary tbody tfoot thead tr caption center".split(), 0),
+                          "header legend li main nav option section summary tbody tfoot thead tr caption center text".split(), 0),
           **dict.fromkeys("blockquote h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 1)}
 #: Elements that a start tag ends if they are still open, and the elements beyond which it does not look.
 _IMPLIED = {
@@ -31,16 +32,17 @@ _IMPLIED = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"})),
     "option": ({"option"}, {"select", "datalist"}), "body": ({"head"}, {"html"}),
 }
-_ENDS_P = frozenset(BLOCKS) - {"option", "tr", "tbody", "thead", "tfoot", "caption", "html", "body"}
+_ENDS_P = frozenset(BLOCKS) - {"option", "tr", "tbody", "thead", "tfoot", "caption", "html", "body", "text"}
 _WIDEST = 60  # cells beyond this many characters don't widen their column
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 #: A comment, a tag with its attributes, other markup, or text. An open quote or comment runs to the page's end.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)
     |<[!?/][^>]*+(?:>|\Z)
     |(?P<text><?[^<]+|<)""", re.S | re.X)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_USED = re.compile("hidden|style|colspan", re.I)
+_USED = re.compile("hidden|style|colspan|rowspan|start|value", re.I)
 #: Elements whose content is no markup, with what ends it.
 _RAW = {t: re.compile(f"</{t}(?=[\\s/>])|\\Z", re.I) for t in ("script", "style", "title", "textarea", "iframe")}
 
@@ -96,17 +98,46 @@ class Flow:
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "as_is", "flow", "rows", "number", "span")
+    """An open element: ``hidden`` ones have no place on the page, those not ``seen`` have one without text."""
 
-    def __init__(self, tag: str, hidden: bool, as_is: bool, flow: Flow):
-        self.tag, self.hidden, self.as_is, self.flow = tag, hidden, as_is, flow
-        self.rows: list[list[tuple[str, int]]] | None = None
+    __slots__ = ("tag", "hidden", "seen", "as_is", "flow", "rows", "number", "span", "depth")
+
+    def __init__(self, tag: str, hidden: bool, seen: bool, as_is: bool, flow: Flow):
+        self.tag, self.hidden, self.seen, self.as_is, self.flow = tag, hidden, seen, as_is, flow
+        self.rows: list[list[tuple[str, int, int]]] | None = None
         self.number = 0
-        self.span = 1
+        self.span = self.depth = 1
+
+
+def whole_number(text: str | None, default: int, least: int = -10**9, most: int = 10**9) -> int:
+    """The number an attribute states, kept within limits; ``default`` if it states none."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})(?![0-9])", text or "")
+    return min(max(int(found[1]), least), most) if found else default
+
+
+def fill_spans(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int]]]:
+    """Rows of (text, columns) from cells of (text, columns, rows), empty where a cell from above reaches down."""
+    out = []
+    reaching: dict[int, tuple[int, int]] = {}  # first column: columns taken, and the row where they are free again
+    for number, row in enumerate(rows):
+        at, filled = 0, []
+        for text, span, depth in row:
+            while (above := reaching.get(at)) and above[1] > number:
+                filled.append(("", above[0]))
+                at += above[0]
+            filled.append((text, span))
+            if depth > 1:
+                reaching[at] = span, number + depth
+            at += span
+        out.append(filled)
+    return out
 
 
 def align(rows: list[list[tuple[str, int]]]) -> list[str]:
-    """Lines of a table whose cells (text and columns taken) are padded to their column's width."""
+    """Lines of a table whose cells (text and columns taken) are padded to their column's width.
+
+    Lines of more than 60 characters are kept whole, but don't widen the column for the other rows.
+    """
     widths: dict[int, int] = {}
     for row in rows:
         at = 0
@@ -131,7 +162,7 @@ class PageText:
     """Builds the text of one page; call ``read`` with the HTML, then ``result``."""
 
     def __init__(self) -> None:
-        self.open = [Element("", False, False, Flow())]
+        self.open = [Element("", False, True, False, Flow())]
         self.counts: dict[str, int] = {}  # open elements by tag, so that most searches need no walk
 
     def _find(self, tags: set[str] | frozenset[str], beyond: set[str]) -> int:
@@ -158,6 +189,8 @@ class PageText:
                     self.end(tag)
                     continue
                 own = token["attributes"]
+                if own.endswith("/") and (tag in ("svg", "math") or self.counts.get("svg") or self.counts.get("math")):
+                    continue  # in drawings and formulas, such a tag is a whole, empty element
                 self.start(tag, {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(own)}
                            if own and _USED.search(own) else {})
                 if tag in _RAW:
@@ -176,14 +209,21 @@ class PageText:
         if tag in ("td", "th") and self.counts.get("table") and not self._find({"tr"}, {"table"}):
             self.start("tr", {})
         top = self.open[-1]
-        hidden = top.hidden or tag in NOT_SHOWN or "hidden" in own or bool(own and _HIDING.search(own.get("style", "")))
+        style = own.get("style", "")
+        hidden = top.hidden or tag in NOT_SHOWN or "hidden" in own or bool(_NO_DISPLAY.search(style))
+        visibility = _VISIBILITY.search(style)
+        seen = visibility[1].lower() == "visible" if visibility else top.seen
+        if top.tag == "mfrac":
+            top.number += 1
+            if top.number == 2:
+                self.data("/")
         if tag == "br" and not hidden:
             top.flow.end_line() if top.flow.parts else top.flow.end_line(1)
         elif tag in BLOCKS and not hidden:
             top.flow.end_line(BLOCKS[tag] if not (tag in ("ul", "ol") and self.counts.get("li")) else 0)
         if tag in VOID:
             return
-        new = Element(tag, hidden, top.as_is or tag in ("pre", "textarea"), top.flow)
+        new = Element(tag, hidden, seen, top.as_is or tag in ("pre", "textarea"), top.flow)
         if not hidden:
             if tag == "table":
                 new.rows = []
@@ -191,13 +231,15 @@ class PageText:
                 table.rows.append([])
             elif tag in ("td", "th") and self._table():
                 new.flow = Flow()
-                span = own.get("colspan", "")
-                new.span = min(int(span), 1000) if span.isascii() and span.isdigit() and int(span[:9]) else 1
+                new.span = whole_number(own.get("colspan"), 1, 1, 1000)
+                new.depth = whole_number(own.get("rowspan"), 1, 0, 65534) or 65534  # 0: down to the last row
             elif tag == "li":
                 parent = next((e for e in reversed(self.open) if e.tag in ("ul", "ol", "menu")), top)
-                parent.number += 1
+                parent.number = whole_number(own.get("value"), parent.number + 1)
                 new.flow.marker = f"{parent.number}. " if parent.tag == "ol" else "- "
                 new.flow.indents.append(" " * len(new.flow.marker))
+            elif tag == "ol":
+                new.number = whole_number(own.get("start"), 1) - 1
             elif tag in ("blockquote", "dd"):
                 new.flow.indents.append("  ")
         self.open.append(new)
@@ -220,7 +262,7 @@ class PageText:
         if self.open[-1].tag == "head" and not data.isspace():
             self._close(len(self.open) - 1)
         top = self.open[-1]
-        if not top.hidden and not (top.tag in ("table", "tr", "tbody", "thead", "tfoot") and data.isspace()):
+        if not top.hidden and top.seen and not (top.tag in ("table", "tr", "tbody", "thead", "tfoot") and data.isspace()):
             top.flow.add(data, top.as_is)
 
     def _table(self) -> Element | None:
@@ -233,9 +275,10 @@ class PageText:
             if done.hidden:
                 continue
             if done.tag in ("td", "th") and (table := self._table()):
-                table.rows[-1].append((done.flow.text(), done.span))
+                table.rows[-1].append((done.flow.text(), done.span, done.depth))
             elif done.rows is not None:
-                for line in align(done.rows):
+                done.flow.end_line()  # text between the cells stands before the table
+                for line in align(fill_spans(done.rows)):
                     done.flow._put(line)
                     done.flow.end_line()
             elif done.tag in ("li", "blockquote", "dd"):
