@@ -35,15 +35,24 @@ IBAN_LENGTHS = {country: int(length) for length, countries in (entry.split(":")
     "31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 
 #: Words that, close to a span, make it more likely to be what its pattern says.
-CONTEXT = {
-    "email": ("mail", "contact", "write", "correo", "courriel"),
-    "ip": ("ip", "address", "server", "host", "login", "adresse"),
-    "card": ("card", "visa", "mastercard", "credit", "payment", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "call", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono"),
-    "iban": ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
-}
+CONTEXT = {kind: frozenset(words.split()) for kind, words in {
+    "email": "mail email contact write correo courriel",
+    "ip": "ip ips ipv4 address addresses server host login adresse",
+    "card": "card cards visa mastercard credit payment karte kreditkarte carte tarjeta",
+    "phone": "phone telephone call tel mobile fax telefon téléphone teléfono",
+    "iban": "iban account bank transfer konto compte cuenta",
+}.items()}
+#: Words that, close to a span, tell that it is more likely something else.
+OTHER_CONTEXT = {kind: frozenset(words.split()) for kind, words in {
+    "email": "",
+    "ip": "version versions release build firmware section chapter clause",
+    "card": "isbn serial tracking parcel barcode",
+    "phone": "points score profit growth votes",
+    "iban": "",
+}.items()}
 #: How likely a confirmed span of each kind is personal data when no such word is near.
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.95}
+_WORDS = re.compile(r"[^\W_]+")
 
 
 def luhn(digits: str) -> bool:
@@ -81,6 +90,12 @@ def _count(text: str) -> int:
     return sum("0" <= c <= "9" for c in text)
 
 
+def _parts_up_to(address: str, most: int) -> bool:
+    """Whether no part of a dotted number is above ``most`` (three digits); a part may have any number of zeros before it."""
+    parts = [part.lstrip("0") for part in address.split(".")]
+    return all(len(part) < 4 and int(part or 0) <= most for part in parts)
+
+
 def _card(text: str) -> bool:
     digits = text.replace(" ", "").replace("-", "")
     return 16 <= len(digits) <= 19 and luhn(digits)
@@ -108,23 +123,35 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
 #: What a text must contain for each kind, and how its spans are found.
 FINDERS: dict[str, tuple[str, Callable[[str], Iterator[tuple[int, int]]]]] = {
     "email": ("@", _emails),
-    "ip": (r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", _matching(_IP, lambda t: all(len(p.lstrip("0")) < 4 and int(p) < 256
-                                                                   for p in t.split(".")))),
+    "ip": (r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", _matching(_IP, lambda t: _parts_up_to(t, 255))),
     "card": (r"[0-9](?:[ -]?[0-9]){15}", _matching(_DIGITS, _card)),
     "phone": (r"\+[0-9]", _matching(_PHONE, lambda t: 8 <= _count(t) <= 15)),
     "iban": (r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]", _ibans),
 }
 
 
+def _near(text: str, start: int, end: int, reach: int) -> set[str]:
+    """The whole words within ``reach`` characters of a span, in lower case."""
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    if start > reach:
+        before = before.partition(" ")[2]
+    if end + reach < len(text):
+        after = after.rpartition(" ")[0]
+    return set(_WORDS.findall(f"{before} {after}".lower()))
+
+
+def _score(kind: str, found: str, near: set[str]) -> float:
+    """Supporting words raise a score; without them, other words or the look of a version number halve it."""
+    if near & CONTEXT[kind]:
+        return 1 - (1 - BASE_SCORE[kind]) * 0.3
+    doubtful = near & OTHER_CONTEXT[kind] or kind == "ip" and _parts_up_to(found, 30)
+    return BASE_SCORE[kind] * (0.5 if doubtful else 1.0)
+
+
 def find_spans(text: str, kinds: tuple[str, ...] = KINDS, reach: int = 40) -> list[tuple[str, int, int, float]]:
     """All spans of a text by kind, then start, with a score between 0 and 1."""
-    found = []
-    for kind in kinds:
-        for start, end in FINDERS[kind][1](text):
-            near = (text[max(0, start - reach):start] + " " + text[end:end + reach]).lower()
-            backed = any(word in near for word in CONTEXT[kind])
-            found.append((kind, start, end, 1 - (1 - BASE_SCORE[kind]) * (0.3 if backed else 1.0)))
-    return found
+    return [(kind, start, end, _score(kind, text[start:end], _near(text, start, end, reach)))
+            for kind in kinds for start, end in FINDERS[kind][1](text)]
 
 
 def mask(text: str, spans: list[tuple[str, int, int, float]]) -> str:
@@ -143,7 +170,8 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
 
     Returns one row per input row: ``doc_id``, ``spans`` (kind, start, end in characters, score; by
     kind in the order of ``KINDS``, then start) and ``masked_text``: the text with the spans that
-    score at least ``least_score`` replaced, or NULL where there is none. NULL texts have no spans;
+    score at least ``least_score`` replaced, or NULL where there is none. By default that leaves numbers
+    whose surroundings speak against personal data, such as "version 2.0.1.14". NULL texts have no spans;
     repeated rows get equal results. With ``whole`` each row also has its ``text`` and, as struct
     ``source``, its other columns; without, those are not read.
     """
