@@ -9,7 +9,7 @@ import pytest
 
 from tidesync.functions.mapping import field_mapping, provenance, stamp_constants
 from tidesync.sources.external import read_manifest
-from tidesync.sources.shop import SchemaMismatch, ShopTables, validate_sources
+from tidesync.sources.shop import SchemaMismatch, ShopTables, files_lacking_columns, validate_sources
 
 
 def test_field_mapping_ignores_absent_sources_and_copies(spark):
@@ -45,7 +45,8 @@ def test_validate_sources_counts_rows(spark, data_dir):
 
 
 @pytest.mark.parametrize("later", ["term_id long, title string, slug string, term_group long",
-                                   "term_id string, name string, slug string, term_group long"])
+                                   "term_id string, name string, slug string, term_group long",
+                                   "term_id long, name string, term_group long"])
 def test_a_later_file_with_another_schema_fails(spark, tmp_path, later):
     path = str(tmp_path / "terms.parquet")
     spark.createDataFrame([], "term_id long, name string, slug string, term_group long").write.parquet(path)
@@ -54,6 +55,13 @@ def test_a_later_file_with_another_schema_fails(spark, tmp_path, later):
         ShopTables(spark, str(tmp_path)).table("terms")
 
 
+def test_files_that_lack_columns_are_named(spark, tmp_path):
+    path = str(tmp_path / "some terms.parquet")
+    for names in (["id", "a", "b"], ["id", "b"], ["b", "a", "id"], ["a"]):
+        spark.createDataFrame([], ", ".join(f"{name} long" for name in names)).write.mode("append").parquet(path)
+    assert sorted(r.lacking for r in files_lacking_columns(spark, path, ["id", "a", "b"]).collect()) == [["a"], ["b", "id"]]
+
+
 def test_field_differences(spark):
     from tidesync.plans.drift import field_differences
 
