@@ -59,7 +59,8 @@ def test_files_that_lack_columns_are_named(spark, tmp_path):
     path = str(tmp_path / "some terms.parquet")
     for names in (["id", "a", "b"], ["id", "b"], ["b", "a", "id"], ["a"]):
         spark.createDataFrame([], ", ".join(f"{name} long" for name in names)).write.mode("append").parquet(path)
-    assert sorted(r.lacking for r in files_lacking_columns(spark, path, ["id", "a", "b"]).collect()) == [["a"], ["b", "id"]]
+    files = spark.read.parquet(path).inputFiles()
+    assert sorted(files_lacking_columns(spark, files, ["id", "a", "b"]).values()) == [["a"], ["b", "id"]]
 
 
 def test_field_differences(spark):

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-import pandas as pd
-import pyarrow.fs
-import pyarrow.parquet
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,26 +23,15 @@ def _signature(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def file_columns(path: str) -> list[str]:
-    """The columns of one Parquet file, read from its footer."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file" or not rest:
-        return pyarrow.parquet.read_schema(re.sub("^file:/+", "/", path)).names
-    # Hadoop has names of its own for some object stores.
-    store, inner = pyarrow.fs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + ":" + quote(rest))
-    return pyarrow.parquet.read_schema(inner, filesystem=store).names
+def files_lacking_columns(spark: SparkSession, files: list[str], columns: list[str]) -> dict[str, list[str]]:
+    """The Parquet files without all of ``columns``, each with the names it lacks.
 
-
-def files_lacking_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """``path`` and ``lacking`` (column names) of every Parquet file under ``path`` without all of ``columns``.
-
-    The tasks read footers only, each those of its own files.
+    Spark reads the footers, several files at a time, so any store that it can read will do.
     """
-    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sorted(set(columns) - set(file_columns(file))) for file in batch["path"]]
-            yield pd.DataFrame({"path": batch["path"], "lacking": found})[[bool(names) for names in found]]
-    return spark.read.format("binaryFile").load(path).select("path").mapInPandas(lacking, "path string, lacking array<string>")
+    def lacking(file: str) -> list[str]:
+        return sorted(set(columns) - set(spark.read.parquet(unquote(file)).columns))
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return {file: names for file, names in zip(files, pool.map(lacking, files)) if names}
 
 
 class ShopTables:
@@ -55,9 +40,7 @@ class ShopTables:
     Every table is read with its declared schema. The merged schema of all its files (read
     from the parquet footers, no data scan) is compared with the declared one first, so a
     column that was renamed or retyped fails the job instead of turning silently into NULLs.
-    Where a table has several files, each must hold every column. That check opens the files from
-    Python; on a storage system that pyarrow can't open it fails, and ``check_schema=False`` turns
-    both checks off.
+    Where a table has several files, each must hold every column.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", check_schema: bool = True):
@@ -81,9 +64,9 @@ class ShopTables:
         if _signature(files.schema) != _signature(declared):
             raise SchemaMismatch(
                 f"{self.path(name)}: expected {_signature(declared)}, found {_signature(files.schema)}")
-        if len(files.inputFiles()) > 1:
-            if file := files_lacking_columns(self.spark, self.path(name), declared.fieldNames()).first():
-                raise SchemaMismatch(f"{file['path']}: lacks {', '.join(file['lacking'])}")
+        parts = files.inputFiles()
+        if len(parts) > 1 and (lacking := files_lacking_columns(self.spark, parts, declared.fieldNames())):
+            raise SchemaMismatch(f"columns missing in {len(lacking)} files, such as {next(iter(lacking.items()))}")
         self._checked.add(name)
 
     def table(self, name: str) -> DataFrame:
