@@ -46,3 +46,15 @@ def test_member_build_scans_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.first_present(spark, os.path.join(data_dir, "sf0.001")))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "usermeta" in line]
     assert scans and all("session_tokens" not in s for s in scans)
+
+
+def test_repeated_attribute_keys_are_found_without_hashing_every_row(spark):
+    from tidesync.operators.eav import duplicate_keys
+
+    rows = [(1, "a", "x"), (1, "a", None), (1, "a", "x"), (1, "b", "x"), (1, None, None), (1, None, None), (2, "a", "x"),
+            (None, "c", "y"), (None, "c", "z")]
+    found = duplicate_keys(spark.createDataFrame(rows, "owner long, meta_key string, meta_value string"), "m", "owner")
+    assert {tuple(r) for r in found.collect()} == {("m", 1, "a", 3, 2), ("m", 1, None, 2, 1), ("m", None, "c", 2, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The plan lists the last step first: rows of keys written once are gone before the aggregation.
+    assert plan.index("Aggregate") < plan.index("Filter (n_rows") < plan.index("Window")
