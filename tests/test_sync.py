@@ -289,3 +289,14 @@ def test_acknowledged_rows_are_stored_as_ranges(spark, tmp_path):
     # Three blocks of ids and two gaps for each of two tables.
     assert stored.acked.current().selectExpr("sum(size(ranges))").first()[0] == 2 * (3 + 2)
     assert stored.resolve(rows, enqueued=True).where("is_processed").count() == 0
+
+
+def test_ids_become_few_ranges_before_they_are_sorted(spark):
+    from tidesync.sinks.changelog import id_ranges, joined_ranges
+
+    ids = [*range(5, 1000), 1001, 1001, 1003, *range(1100, 1130), *range(-70, -3)]  # one id twice, some missing
+    parts = id_ranges(spark.createDataFrame([(i, 0) for i in ids], "trigger_id long, k long"), "k")
+    got = parts.collect()
+    assert len(got) < len(ids) / 10 and sorted(i for r in got for i in range(r.first, r.last + 1)) == sorted(set(ids))
+    assert sorted((r.first, r.last) for r in joined_ranges(parts, "k").collect()) == [
+        (-70, -4), (5, 999), (1001, 1001), (1003, 1003), (1100, 1129)]

@@ -43,11 +43,10 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
                after_targets: Callable[[int], None] | None = None) -> None:
     """Sync one micro-batch of log rows and acknowledge the rows of fully synced tables."""
     logged = ctx.log.resolve(batch.select(*LOG_SCHEMA.fieldNames()))
-    rows = pending(logged).persist(StorageLevel.MEMORY_AND_DISK)
-    if rows.isEmpty():
-        rows.unpersist()
+    keys = compact(pending(logged)).persist(StorageLevel.MEMORY_AND_DISK)
+    if keys.isEmpty():
+        keys.unpersist()
         return
-    keys = compact(rows).persist(StorageLevel.MEMORY_AND_DISK)
     # A table whose handlers fail stays pending until the end of this or a later run.
     _, done, held = run_routes(ctx, keys, ctx.settings.routes)
     if after_targets is not None:
@@ -55,7 +54,6 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
     if done:
         ctx.log.ack_rows(without_held(logged, held), done)
     keys.unpersist()
-    rows.unpersist()
 
 
 def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_glob: str | None = None,
