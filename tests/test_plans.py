@@ -58,3 +58,19 @@ def test_repeated_attribute_keys_are_found_without_hashing_every_row(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     # The plan lists the last step first: rows of keys written once are gone before the aggregation.
     assert plan.index("Aggregate") < plan.index("Filter (n_rows") < plan.index("Window")
+
+
+def test_unchanged_rows_are_dropped_before_the_shuffle(spark):
+    from tidesync.operators.changes import FILTER_WORDS, changed_rows
+
+    far = 64 * FILTER_WORDS
+    keys = [-65, -64, -1, 0, 1, 63, 64, 65, 5, 5 + far, None]
+    table = spark.createDataFrame([(k, str(k)) for k in keys], "key long, value string")
+    ids = spark.createDataFrame([(-64,), (63,), (64,), (64,), (5,), (7,), (None,)], "id long")
+    found = changed_rows(table, "key", ids)
+    # The row that shares a bit of the filter with id 5 goes in the exact join.
+    assert sorted(tuple(r) for r in found.collect()) == [(-64, "-64"), (5, "5"), (63, "63"), (64, "64")]
+    plan = changed_rows(spark.range(1000).withColumnRenamed("id", "key"), "key", ids.hint("shuffle_merge"))
+    steps = plan._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    semi = [i for i, step in enumerate(steps) if "Join LeftSemi" in step]
+    assert len(semi) == 2 and "rightHint=(strategy=broadcast)" in steps[semi[1]]
