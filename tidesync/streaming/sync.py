@@ -22,6 +22,9 @@ from ..operators.changes import compact, pending
 from ..plans.cycle import SyncContext, routed_pending, run_routes, sync_cycle, without_held
 from ..schemas import LOG_SCHEMA
 
+#: Changed keys of a micro-batch that one task reads.
+KEYS_PER_TASK = 200_000
+
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,17 +46,20 @@ def sync_batch(ctx: SyncContext, batch: DataFrame, batch_id: int,
                after_targets: Callable[[int], None] | None = None) -> None:
     """Sync one micro-batch of log rows and acknowledge the rows of fully synced tables."""
     logged = ctx.log.resolve(batch.select(*LOG_SCHEMA.fieldNames()))
-    keys = compact(pending(logged)).persist(StorageLevel.MEMORY_AND_DISK)
-    if keys.isEmpty():
-        keys.unpersist()
+    kept = compact(pending(logged)).persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    if not n:
+        kept.unpersist()
         return
+    # Handlers read the keys many times, and a stream leaves them in as many parts as a shuffle can have.
+    keys = kept.coalesce(n // KEYS_PER_TASK + 1)
     # A table whose handlers fail stays pending until the end of this or a later run.
     _, done, held = run_routes(ctx, keys, ctx.settings.routes)
     if after_targets is not None:
         after_targets(batch_id)
     if done:
         ctx.log.ack_rows(without_held(logged, held), done)
-    keys.unpersist()
+    kept.unpersist()
 
 
 def stream_sync(ctx: SyncContext, folder: str, checkpoint_location: str, file_glob: str | None = None,
